@@ -7,6 +7,14 @@ work is expressed with the DataFrame API so that Catalyst plans it; Python
 runs inside tasks only for small dense linear algebra on bounded blocks.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions run inside Python workers (grouped numpy steps, scatter) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from countmatrix.session import build_session, scratch_path
 
 __all__ = ["build_session", "scratch_path"]
