@@ -38,8 +38,9 @@ def distinct_enough(points: DataFrame, min_distinct: int = 2) -> DataFrame:
     return points.join(distinct.select("experiment_id"), "experiment_id", "left_semi")
 
 
-def cell_kmeans(spark: SparkSession, root: str, k: int = 2) -> cluster.KMeansFit:
-    _, points = cell_points(spark, root)
+def cell_kmeans(spark: SparkSession, root: str, k: int = 2, points: DataFrame | None = None) -> cluster.KMeansFit:
+    if points is None:
+        _, points = cell_points(spark, root)
     return cluster.kmeans(distinct_enough(points), "experiment_id", "cell_id", "scores", k=k, seed=KMEANS_SEED)
 
 
