@@ -32,6 +32,7 @@ LINE_REASONS = ("field_count", "empty_field", "not_numeric", "negative", "not_fi
 # bare fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+UNSIGNED_PATTERN = r"\+?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 
 def dense_experiments(experiments: DataFrame) -> DataFrame:
@@ -85,12 +86,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(gene, F.regexp_replace(F.trim(F.element_at("fields", 1)), r'^"(.*)"$', "$1")),
     )
     fields = F.col("counts")
+    # Fast path: the count part of the line is a run of unsigned decimals
+    # joined by the delimiter (spaces allowed around fields unless the
+    # delimiter is itself a space) and holds no exponent that could overflow.
+    # Only lines failing it are judged field by field.
+    pad = F.when(F.col("delimiter") == " ", F.lit("")).otherwise(F.lit(" *"))
+    number = F.lit(UNSIGNED_PATTERN)
+    whole = F.concat(F.lit("^"), pad, number, pad, F.lit("(?:\\Q"), F.col("delimiter"), F.lit("\\E"),
+                     pad, number, pad, F.lit(")*$"))
+    body = F.when(gene, F.expr("array_join(slice(fields, 2, greatest(size(fields) - 1, 0)), delimiter)")).otherwise(
+        F.col("line"))
+    fast_ok = (F.size(fields) == F.col("n_cells")) & F.rlike(body, whole) & ~body.rlike("[eE]")
     empty = F.exists(fields, lambda f: f == "")
     not_numeric = F.exists(fields, lambda f: ~f.rlike(NUMBER_PATTERN))
     negative = F.exists(fields, lambda f: f.try_cast("double") < 0)
     not_finite = F.exists(fields, lambda f: F.isnan(f.try_cast("double")) | (F.abs(f.try_cast("double")) == F.lit(float("inf"))))
     reason = (
-        F.when(F.size(fields) != F.col("n_cells"), F.lit("field_count"))
+        F.when(fast_ok, F.lit(None).cast("string"))
+        .when(F.size(fields) != F.col("n_cells"), F.lit("field_count"))
         .when(empty, F.lit("empty_field"))
         .when(not_numeric, F.lit("not_numeric"))
         .when(negative, F.lit("negative"))
