@@ -21,19 +21,21 @@ def adjusted_rand_index(labels: DataFrame, group_col: str, first: str, second: s
         c = c.cast("double")
         return c * (c - 1) / 2
 
-    cells = labels.groupBy(group_col, first, second).agg(F.count("*").alias("nij"))
-    index = cells.groupBy(group_col).agg(F.sum(pairs(F.col("nij"))).alias("I"), F.sum("nij").alias("N"))
-    rows = cells.groupBy(group_col, first).agg(F.sum("nij").alias("a")).groupBy(group_col).agg(
-        F.sum(pairs(F.col("a"))).alias("A")
+    cells = labels.groupBy(group_col, first, second).agg(F.count("*").alias("_nij"))
+    index = cells.groupBy(group_col).agg(
+        F.sum(pairs(F.col("_nij"))).alias("_pairs_ij"), F.sum("_nij").alias("_n_items")
     )
-    cols = cells.groupBy(group_col, second).agg(F.sum("nij").alias("b")).groupBy(group_col).agg(
-        F.sum(pairs(F.col("b"))).alias("B")
+    rows = cells.groupBy(group_col, first).agg(F.sum("_nij").alias("_ni")).groupBy(group_col).agg(
+        F.sum(pairs(F.col("_ni"))).alias("_pairs_i")
     )
-    t = index.join(rows, group_col).join(cols, group_col).where(F.col("N") >= 2)
-    expected = F.col("A") * F.col("B") / pairs(F.col("N"))
-    den = (F.col("A") + F.col("B")) / 2 - expected
-    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("I") - expected) / den)
-    return t.select(group_col, F.col("N").cast("bigint").alias("n_items"), ari.alias("ari"))
+    cols = cells.groupBy(group_col, second).agg(F.sum("_nij").alias("_nj")).groupBy(group_col).agg(
+        F.sum(pairs(F.col("_nj"))).alias("_pairs_j")
+    )
+    t = index.join(rows, group_col).join(cols, group_col).where(F.col("_n_items") >= 2)
+    expected = F.col("_pairs_i") * F.col("_pairs_j") / pairs(F.col("_n_items"))
+    den = (F.col("_pairs_i") + F.col("_pairs_j")) / 2 - expected
+    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("_pairs_ij") - expected) / den)
+    return t.select(group_col, F.col("_n_items").cast("bigint").alias("n_items"), ari.alias("ari"))
 
 
 def percent_delta(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
@@ -43,11 +45,11 @@ def percent_delta(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
     entry is 0.  delta = (b - a) / a * 100, or (b - a) * 100 where a = 0.
     Entries absent from both have delta 0 and are not produced.
     """
-    joined = a.select(*key, F.col("value").alias("a")).join(
-        b.select(*key, F.col("value").alias("b")), key, "full"
+    joined = a.select(*key, F.col("value").alias("_va")).join(
+        b.select(*key, F.col("value").alias("_vb")), key, "full"
     )
-    av = F.coalesce(F.col("a"), F.lit(0.0))
-    bv = F.coalesce(F.col("b"), F.lit(0.0))
+    av = F.coalesce(F.col("_va"), F.lit(0.0))
+    bv = F.coalesce(F.col("_vb"), F.lit(0.0))
     delta = F.when(av == 0, (bv - av) * 100).otherwise((bv - av) / av * 100)
     return joined.select(*key, av.alias("a"), bv.alias("b"), delta.alias("delta"))
 

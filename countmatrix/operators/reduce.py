@@ -140,7 +140,8 @@ def _eigen_fn(k_max: int, limit_by_points: bool):
         d = cov.shape[0]
         k = min(k_max, d, n - 1) if limit_by_points else min(k_max, d)
         if n < 2 or k < 1:
-            return pd.DataFrame({"grp": [], "component": [], "eigenvalue": [], "loading": []})
+            return pd.DataFrame({"grp": pd.Series([], dtype="int64"), "component": pd.Series([], dtype="int32"),
+                             "eigenvalue": pd.Series([], dtype="float64"), "loading": pd.Series([], dtype=object)})
         values, vectors = np.linalg.eigh(cov)
         order = np.argsort(values)[::-1][:k]
         vecs = _sign_fixed(vectors[:, order])
@@ -164,7 +165,8 @@ def grouped_eigen(moments: DataFrame, k_max: int, limit_by_points: bool = False)
 
 def _project_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
-        return pd.DataFrame({"grp": [], "id": [], "component": [], "score": []})
+        return pd.DataFrame({"grp": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
+                             "component": pd.Series([], dtype="int32"), "score": pd.Series([], dtype="float64")})
     x = np.stack(left["features"].to_numpy()).astype(np.float64)
     right = right.sort_values("component")
     w = np.stack(right["loading"].to_numpy()).astype(np.float64)

@@ -93,10 +93,14 @@ def _blocks(pts: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _width_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"grp": [], "id": [], "label": [], "neighbor_label": [], "width": []})
+    empty = pd.DataFrame({
+        "grp": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
+        "label": pd.Series([], dtype=object), "neighbor_label": pd.Series([], dtype=object),
+        "width": pd.Series([], dtype="float64"),
+    })
     if left.empty or right.empty:
         return empty
-    labels = np.array(sorted(right["label"].unique()))
+    labels = np.array(sorted(right["label"].unique()), dtype=object)
     if len(labels) < 2:
         return empty
     xl = np.stack(left["x"].to_numpy()).astype(np.float64)
@@ -121,7 +125,7 @@ def _width_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     m = np.maximum(a, b)
     width = np.where((n_own <= 1) | (m == 0), 0.0, (b - a) / np.where(m == 0, 1.0, m))
     return pd.DataFrame({
-        "grp": left["grp"].to_numpy(), "id": left["id"].to_numpy(), "label": left["label"].to_numpy(),
+        "grp": left["grp"].to_numpy(), "id": left["id"].to_numpy(), "label": left["label"].to_numpy(dtype=object),
         "neighbor_label": labels[nb_idx], "width": width,
     })
 
@@ -145,7 +149,8 @@ def euclidean_widths(points: DataFrame, group_col: str, id_col: str, label_col:
 
 def _pair_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
-        return pd.DataFrame({"grp": [], "id_a": [], "id_b": [], "distance": []})
+        return pd.DataFrame({"grp": pd.Series([], dtype="int64"), "id_a": pd.Series([], dtype="int64"),
+                             "id_b": pd.Series([], dtype="int64"), "distance": pd.Series([], dtype="float64")})
     xl = np.stack(left["x"].to_numpy()).astype(np.float64)
     xr = np.stack(right["x"].to_numpy()).astype(np.float64)
     il = left["id"].to_numpy()

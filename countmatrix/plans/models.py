@@ -27,6 +27,7 @@ from countmatrix.plans.cells import (
 from countmatrix.plans.clusters import KMEANS_SEED, cell_kmeans, cell_points, distinct_enough
 from countmatrix.plans.triplet import load_matrices
 from countmatrix.session import scratch_path
+from countmatrix.sources.tables import read_partitioned
 
 DISTANCE_MEASURE = "euclidean"
 DEFAULT_CUTOFF = "2025-07-01"
@@ -43,7 +44,7 @@ def save_kmeans(fit: cluster.KMeansFit, path: str) -> None:
 
 
 def load_kmeans(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_partitioned(spark, path)
 
 
 def kmeans_save_load(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -96,7 +97,7 @@ def save_cell_model(model: CellModel, path: str) -> None:
 
 
 def load_cell_model(spark: SparkSession, path: str) -> CellModel:
-    return CellModel(*(spark.read.parquet(f"{path}/{name}")
+    return CellModel(*(read_partitioned(spark, f"{path}/{name}")
                        for name in ("size_factor_mean", "features", "components", "centers")))
 
 

@@ -4,7 +4,9 @@ A run reads the high-water mark (largest loaded_at) stored by the previous
 run, finds the experiments holding any row loaded after it (a new release, a
 correction, a re-send or a late row), recomputes those experiments whole
 from all of their rows, and replaces their partitions with dynamic partition
-overwrite; every other experiment's folder stays as written.  Each
+overwrite (an experiment whose new result is empty still replaces its
+folder, see ``replace_partitions``); every other experiment's folder stays
+as written.  Each
 experiment's folder is replaced as a unit, so a run that fails midway leaves
 every experiment either wholly old or wholly new.  The new mark is stored
 only after the table was written, so a failed run is simply repeated.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from countmatrix.operators import normalize
 from countmatrix.operators.matrix import count_matrices
+from countmatrix.sources.tables import read_partitions, replace_partitions
 
 
 def read_mark(spark: SparkSession, mark_path: str):
@@ -37,8 +40,7 @@ def refresh_normalized(spark: SparkSession, umi_counts: DataFrame, cells: DataFr
     rows = umi_counts.join(changed, "experiment_id", "left_semi")
     m = count_matrices(rows, cells, genes, experiments)
     fresh = normalize.pareto_normalize(m.entries, m.n_genes)
-    (fresh.sortWithinPartitions("experiment_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("experiment_id").parquet(table_path))
+    replace_partitions(fresh, table_path, changed, "gene_id")
     new_mark = umi_counts.agg(F.max(F.unix_micros("loaded_at")).alias("loaded_at_us"))
     new_mark.write.mode("overwrite").parquet(mark_path)
-    return spark.read.parquet(table_path).select("experiment_id", "gene_id", "cell_id", "normalized")
+    return read_partitions(spark, table_path, "gene_id").select("experiment_id", "gene_id", "cell_id", "normalized")

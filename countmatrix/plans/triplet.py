@@ -17,7 +17,7 @@ from countmatrix.operators.matrix import CountMatrices, count_matrices
 from countmatrix.operators.stats import CELL_KEY, cell_statistics
 from countmatrix.session import scratch_path
 from countmatrix.sources import triplets
-from countmatrix.sources.tables import read_tables
+from countmatrix.sources.tables import read_partitioned, read_tables
 
 ENTRY_KEY = ["experiment_id", "gene_id", "cell_id"]
 
@@ -40,7 +40,7 @@ def current_counts(spark: SparkSession, root: str, out_path: str | None = None)
     counts = triplets.current_counts(t["umi_counts"], t["cells"], t["genes"])
     triplets.write_current_counts(counts, f"{out}/counts")
     triplets.write_quarantine(triplets.rejected_rows(t["umi_counts"], t["cells"], t["genes"]), f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/counts")
+    written = read_partitioned(spark, f"{out}/counts")
     return written.select(*triplets.CURRENT_COLUMNS)
 
 
@@ -137,7 +137,7 @@ def pareto_normalize(spark: SparkSession, root: str, out_path: str | None = None
     out = out_path or scratch_path(spark, "pareto_normalized")
     normalized = pareto_normalized(m)
     normalized.sortWithinPartitions("experiment_id").write.mode("overwrite").partitionBy("experiment_id").parquet(out)
-    return spark.read.parquet(out).select("experiment_id", "gene_id", "cell_id", "normalized")
+    return read_partitioned(spark, out).select("experiment_id", "gene_id", "cell_id", "normalized")
 
 
 def pareto_normalize_lazy(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ that Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The project's own tables: the gene panel, submitted experiments, cells
 # (matrix columns), sparse UMI triplets and raw lines of dense files.
@@ -24,3 +25,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names=MATRIX_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
+
+
+def replace_partitions(df: DataFrame, path: str, touched: DataFrame, marker_col: str,
+                       partition_col: str = "experiment_id") -> None:
+    """Replace the partitions of the ``touched`` keys whole, even when empty.
+
+    Dynamic partition overwrite replaces only the partitions the output
+    contains, so a key whose new result is empty would keep its old rows.
+    Every touched key therefore also writes one placeholder row whose
+    ``marker_col`` is null; ``read_partitions`` drops placeholders.
+    """
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != partition_col]
+    markers = touched.select(F.col(partition_col).cast(df.schema[partition_col].dataType).alias(partition_col),
+                             *others).select(*df.columns)
+    (df.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_col: str = "experiment_id") -> DataFrame:
+    """Read a table partitioned by experiment, keeping the key a BIGINT.
+
+    Partition discovery would type small key values as INT.
+    """
+    return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("bigint"))
+
+
+def read_partitions(spark: SparkSession, path: str, marker_col: str) -> DataFrame:
+    """Read a table written by ``replace_partitions``, without placeholders."""
+    return read_partitioned(spark, path).where(F.col(marker_col).isNotNull())

@@ -6,8 +6,9 @@ line's row_id depends on every data line of its experiment.  The stream
 therefore keeps the raw lines (written per micro-batch with overwrite, so a
 replayed batch writes the same folder) and, for every experiment touched by
 a batch, re-parses that experiment's lines as a whole and replaces its
-partitions of the entry, row and quarantine tables.  Untouched experiments
-are never rewritten.  The query checkpoint records which source files were
+partitions of the entry, row and quarantine tables (an experiment whose new
+result is empty still replaces its partition, see ``replace_partitions``).
+Untouched experiments are never rewritten.  The query checkpoint records which source files were
 committed; a restart resumes after the last committed batch.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from countmatrix.sources import dense
+from countmatrix.sources.tables import read_partitions, replace_partitions
 
 LINE_SCHEMA = StructType([
     StructField("experiment_id", LongType()),
@@ -28,18 +30,13 @@ LINE_SCHEMA = StructType([
 ])
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("experiment_id").parquet(path))
-
-
 def refresh_experiments(spark: SparkSession, out_dir: str, touched: DataFrame, experiments: DataFrame) -> None:
     """Re-parse every line of the touched experiments and replace their tables."""
     lines = spark.read.schema(LINE_SCHEMA).parquet(f"{out_dir}/lines").join(touched, "experiment_id", "left_semi")
     parsed = dense.parse_lines(dense.data_lines(lines, experiments)).checkpoint(eager=True)
-    _overwrite_partitions(dense.entries(parsed), f"{out_dir}/entries")
-    _overwrite_partitions(dense.valid_rows(parsed).drop("counts"), f"{out_dir}/rows")
-    _overwrite_partitions(dense.rejected_lines(parsed), f"{out_dir}/quarantine")
+    replace_partitions(dense.entries(parsed), f"{out_dir}/entries", touched, "row_id")
+    replace_partitions(dense.valid_rows(parsed).drop("counts"), f"{out_dir}/rows", touched, "row_id")
+    replace_partitions(dense.rejected_lines(parsed), f"{out_dir}/quarantine", touched, "reason")
 
 
 def start_line_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -63,8 +60,8 @@ def start_line_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
 
 def read_entries(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/entries").select("experiment_id", "row_id", "col_id", "value")
+    return read_partitions(spark, f"{out_dir}/entries", "row_id").select("experiment_id", "row_id", "col_id", "value")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    return read_partitions(spark, f"{out_dir}/quarantine", "reason")

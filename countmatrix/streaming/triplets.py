@@ -48,6 +48,7 @@ from countmatrix.operators import normalize
 from countmatrix.operators.matrix import CountMatrices, triplet_cells
 from countmatrix.operators.stats import cell_statistics
 from countmatrix.sources import triplets
+from countmatrix.sources.tables import read_partitions, replace_partitions
 
 UMI_SCHEMA = StructType([
     StructField("experiment_id", LongType()),
@@ -208,11 +209,6 @@ def normalized_from_counts(counts: DataFrame, n_genes: int) -> DataFrame:
 
 # --- the streaming job --------------------------------------------------------------------
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.sortWithinPartitions("experiment_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("experiment_id").parquet(path))
-
-
 def refresh_derived(spark: SparkSession, out_dir: str, touched: DataFrame, cells: DataFrame, genes: DataFrame,
                     experiments: DataFrame) -> None:
     """Recompute the derived tables of the touched experiments only."""
@@ -220,10 +216,11 @@ def refresh_derived(spark: SparkSession, out_dir: str, touched: DataFrame, cells
     n_genes = genes.select("gene_id").distinct().count()
     counts = current_from_log(log).checkpoint(eager=True)
     touched_cells = cells.join(touched, "experiment_id", "left_semi")
-    _overwrite_partitions(counts, f"{out_dir}/current")
-    _overwrite_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/normalized")
-    _overwrite_partitions(cell_log_sums_from_log(log, n_genes), f"{out_dir}/cell_log_sums")
-    _overwrite_partitions(summary_from_counts(counts, log, touched_cells, genes, experiments), f"{out_dir}/summary")
+    replace_partitions(counts, f"{out_dir}/current", touched, "gene_id")
+    replace_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/normalized", touched, "gene_id")
+    replace_partitions(cell_log_sums_from_log(log, n_genes), f"{out_dir}/cell_log_sums", touched, "cell_id")
+    replace_partitions(summary_from_counts(counts, log, touched_cells, genes, experiments), f"{out_dir}/summary",
+                       touched, "n_cells")
 
 
 def start_triplet_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -250,9 +247,12 @@ def start_triplet_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     return writer.start()
 
 
+MARKERS = {"current": "gene_id", "normalized": "gene_id", "cell_log_sums": "cell_id", "summary": "n_cells"}
+
+
 def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A derived table as maintained by the stream."""
-    return spark.read.parquet(f"{out_dir}/{name}")
+    return read_partitions(spark, f"{out_dir}/{name}", MARKERS[name])
 
 
 def read_summary(spark: SparkSession, out_dir: str, cells: DataFrame, genes: DataFrame,
