@@ -56,13 +56,19 @@ def count_matrices(
 ) -> CountMatrices:
     """Build the matrices from raw triplets (or from an already current table).
 
+    Built from raw triplets, the current entries are checkpointed once:
+    every downstream job reads them several times (statistics, joins back),
+    and re-running the de-duplication for each read would repeat its shuffle.
     The panel size is a fixed, small number and is read once on the driver.
     """
+    materialize = counts is None
     if counts is None:
         counts = triplets.current_counts(umi_counts, cells, genes)
     axis = triplet_cells(cells, experiments) if experiments is not None else cells
     entries = counts.join(axis.select("experiment_id", "cell_id"), ["experiment_id", "cell_id"], "left_semi")
     entries = entries.select("experiment_id", "gene_id", "cell_id", F.col("umi").alias("value"))
+    if materialize:
+        entries = entries.checkpoint(eager=True)
     panel = genes.select("gene_id", "symbol").dropDuplicates(["gene_id"])
     n_genes = panel.count()
     return CountMatrices(entries, axis, panel, n_genes)
