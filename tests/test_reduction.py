@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from countmatrix.operators import reduce
 
@@ -62,3 +63,24 @@ def test_points_limit_components(spark):
     comps, scores = reduce.pca(_points(spark, {1: x}), "g", "id", "f", k_max=10, limit_by_points=True)
     assert comps.count() == 2
     assert scores.count() == 6
+
+
+def test_gene_pca_dual_route_matches_primal_and_numpy(spark):
+    from conftest import matrices_from_dense
+    from countmatrix.plans.genes import reduce_genes
+
+    rng = np.random.default_rng(8)
+    x = rng.poisson(0.7, size=(30, 9)).astype(float) * rng.integers(1, 4, size=(1, 9))
+    m = matrices_from_dense(spark, x)
+    primal = reduce_genes(m, k_max=4)
+    dual = reduce_genes(m, k_max=4, max_primal_width=0)
+    s = np.log1p(x).sum(axis=0)
+    y = np.where(s > 0, x * 30 / np.where(s > 0, s, 1), 0)
+    w, v, scores = _numpy_pca(y, 4)
+    for red in (primal, dual):
+        load = {(r["cell_id"], r["component"]): (r["loading"], r["variance"]) for r in red.loadings.collect()}
+        sc = {(r["gene_id"], r["component"]): r["score"] for r in red.scores.collect()}
+        for c in range(4):
+            assert np.allclose([load[(100 + j, c + 1)][0] for j in range(9)], v[:, c], atol=1e-9)
+            assert load[(100, c + 1)][1] == pytest.approx(w[c], rel=1e-9)
+            assert np.allclose([sc[(i + 1, c + 1)] for i in range(30)], scores[:, c], atol=1e-8)
