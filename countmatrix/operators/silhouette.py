@@ -192,5 +192,20 @@ def sample_per_group(points: DataFrame, group_col: str, id_col: str, size: int,
     The rank filter has a constant bound, so each task keeps only its own
     ``size`` best rows per group before the shuffle.
     """
+    allow_group_limit(points.sparkSession, size)
     w = Window.partitionBy(group_col).orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col))
     return points.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
+
+
+GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(spark, size: int) -> None:
+    """Let the optimizer trim each group to ``size`` rows inside every task.
+
+    The rank filter becomes a per-task group limit only when its bound is at
+    most this setting (1000 by default); raise it when needed.
+    """
+    current = int(spark.conf.get(GROUP_LIMIT_KEY, "1000"))
+    if current < size:
+        spark.conf.set(GROUP_LIMIT_KEY, str(size))
