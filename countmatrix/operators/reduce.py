@@ -209,16 +209,18 @@ def pca(points: DataFrame, group_col: str, id_col: str, features_col: str, k_max
     return components, scores
 
 
-def _gram_eigen_fn(k_max: int, n_points: int):
+def _gram_eigen_fn(k_max: int):
     """Dual solve: eigenvectors u of the raw Gram K = sum_j c_j c_j^T of the
     group's columns; emits u / sigma so that projecting a column gives its
-    loading, and sigma^2 / (n_points - 1) as the covariance eigenvalue."""
+    loading, and sigma^2 / (n_points - 1) as the covariance eigenvalue, with
+    n_points the length of the columns (the size of K)."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("i")
         rows = np.stack(pdf["row"].to_numpy())
         n_columns = int(round(rows[0, 0]))
         gram = rows[:, 2:]
         gram = (gram + gram.T) / 2
+        n_points = gram.shape[0]
         k = min(k_max, n_columns)
         values, vectors = np.linalg.eigh(gram)
         order = np.argsort(values)[::-1][:k]
@@ -234,19 +236,19 @@ def _gram_eigen_fn(k_max: int, n_points: int):
 
 
 def dual_components(columns: DataFrame, group_col: str, id_col: str, features_col: str,
-                    k_max: int, n_points: int) -> tuple[DataFrame, DataFrame]:
+                    k_max: int) -> tuple[DataFrame, DataFrame]:
     """Covariance components when a group has more features than points.
 
     ``columns`` holds one row per feature (e.g. a cell) with its values over
-    the ``n_points`` points (e.g. the gene panel) already centered.  The
-    n_points x n_points Gram matrix of the columns is bounded by the point
+    the group's points (e.g. the gene panel) already centered.  The
+    points x points Gram matrix of the columns is bounded by the point
     count, however many columns there are; its eigenvectors give every
     column's loading by a blocked projection.  Returns (loadings (grp, id,
     component, score=loading), eigenvalues (grp, component, eigenvalue)),
     loadings not yet sign-fixed.
     """
     moments = grouped_moments(columns, group_col, features_col)
-    comps = moments.groupBy("grp").applyInPandas(_gram_eigen_fn(k_max, n_points), _COMPONENT_SCHEMA)
+    comps = moments.groupBy("grp").applyInPandas(_gram_eigen_fn(k_max), _COMPONENT_SCHEMA)
     comps = comps.checkpoint(eager=True)
     loadings = project(columns, comps, group_col, id_col, features_col)
     return loadings, comps.select("grp", "component", "eigenvalue")

@@ -84,3 +84,20 @@ def test_gene_pca_dual_route_matches_primal_and_numpy(spark):
             assert np.allclose([load[(100 + j, c + 1)][0] for j in range(9)], v[:, c], atol=1e-9)
             assert load[(100, c + 1)][1] == pytest.approx(w[c], rel=1e-9)
             assert np.allclose([sc[(i + 1, c + 1)] for i in range(30)], scores[:, c], atol=1e-8)
+
+
+def test_wide_file_dual_route_matches_primal(spark):
+    from countmatrix.plans.wide import _row_components
+
+    rng = np.random.default_rng(12)
+    tall = rng.poisson(2.0, size=(12, 5)).astype(float)
+    wide = rng.poisson(2.0, size=(6, 9)).astype(float)
+    rows = [(1, i, [float(v) for v in tall[i]]) for i in range(12)]
+    rows += [(2, i, [float(v) for v in wide[i]]) for i in range(6)]
+    df = spark.createDataFrame(rows, "experiment_id long, row_id long, f array<double>")
+    got = {(r["grp"], r["id"], r["component"]): r["score"] for r in _row_components(df, "f", 100).collect()}
+    for g, x in ((1, tall), (2, wide)):
+        k = x.shape[1] if g == 1 else x.shape[0] - 1
+        w, v, s = _numpy_pca(x, k)
+        for c in range(k):
+            assert np.allclose([got[(g, i, c + 1)] for i in range(x.shape[0])], s[:, c], atol=1e-8)
