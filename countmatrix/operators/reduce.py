@@ -58,46 +58,46 @@ _SCORE_SCHEMA = StructType([
 
 
 def _partial_moments(batches):
-    """Per task: moments of each group's rows; rows arrive sorted by group."""
-    current, n, total, gram = None, 0, None, None
+    """Per task: moments of each group's rows; rows arrive sorted by group.
+
+    Only one group's d x d Gram matrix is held at a time.  Each finished
+    group is emitted as d records (grp, i, [n, sum_i, G_i...]).
+    """
+    out = {"grp": [], "i": [], "row": []}
+    state = {"grp": None}
 
     def flush():
-        d = len(total)
+        d = len(state["total"])
         for i in range(d):
-            row = np.concatenate(([float(n), total[i]], gram[i]))
-            yield (current, i, row.tolist())
+            out["grp"].append(state["grp"])
+            out["i"].append(i)
+            out["row"].append(np.concatenate(([float(state["n"]), state["total"][i]], state["gram"][i])))
+        state["grp"] = None
 
-    out_grp, out_i, out_row = [], [], []
     for pdf in batches:
         if pdf.empty:
             continue
         groups = pdf["grp"].to_numpy()
         feats = pdf["features"].to_numpy()
-        start = 0
-        boundaries = np.flatnonzero(groups[1:] != groups[:-1]) + 1
-        for end in list(boundaries) + [len(groups)]:
+        starts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1)]
+        ends = [*starts[1:], len(groups)]
+        for start, end in zip(starts, ends):
             g = int(groups[start])
             x = np.stack(feats[start:end]).astype(np.float64)
-            if current is not None and g != current:
-                for rec in flush():
-                    out_grp.append(rec[0]); out_i.append(rec[1]); out_row.append(rec[2])
-                current = None
-            if current is None:
-                current, n = g, 0
-                total = np.zeros(x.shape[1])
-                gram = np.zeros((x.shape[1], x.shape[1]))
-            n += x.shape[0]
-            total += x.sum(axis=0)
-            gram += x.T @ x
-            start = end
-        if len(out_grp) > 4096:
-            yield pd.DataFrame({"grp": out_grp, "i": out_i, "row": out_row})
-            out_grp, out_i, out_row = [], [], []
-    if current is not None:
-        for rec in flush():
-            out_grp.append(rec[0]); out_i.append(rec[1]); out_row.append(rec[2])
-    if out_grp:
-        yield pd.DataFrame({"grp": out_grp, "i": out_i, "row": out_row})
+            if state["grp"] is not None and g != state["grp"]:
+                flush()
+            if state["grp"] is None:
+                state.update(grp=g, n=0, total=np.zeros(x.shape[1]), gram=np.zeros((x.shape[1], x.shape[1])))
+            state["n"] += x.shape[0]
+            state["total"] += x.sum(axis=0)
+            state["gram"] += x.T @ x
+        if len(out["grp"]) > 4096:
+            yield pd.DataFrame(out)
+            out = {"grp": [], "i": [], "row": []}
+    if state["grp"] is not None:
+        flush()
+    if out["grp"]:
+        yield pd.DataFrame(out)
 
 
 def grouped_moments(points: DataFrame, group_col: str, features_col: str) -> DataFrame:

@@ -115,9 +115,9 @@ def reduce_cells(m: CountMatrices, n_top: int = N_TOP_GENES, n_components: int =
     Cells of experiments with at least 2 cells and one non-constant selected
     gene are scored on k = min(n_components, genes, cells - 1) components.
     """
-    values = log_normalized(m)
+    values = log_normalized(m).checkpoint(eager=True)
     top = top_variable_genes(values, m.cells, m.genes, n_top)
-    features = feature_table(top)
+    features = feature_table(top).checkpoint(eager=True)
     eligible = cells_per_experiment(m.cells).where(F.col("n_cells") >= 2).select("experiment_id")
     cells = m.cells.join(eligible, "experiment_id", "left_semi")
     vectors = standardized_vectors(values, cells, features).checkpoint(eager=True)

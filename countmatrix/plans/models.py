@@ -77,9 +77,9 @@ def fit_cell_model(m: CountMatrices, n_top: int = N_TOP_GENES, n_components: int
     stats = cell_statistics(m.entries, m.cells, m.n_genes)
     factors = normalize.size_factors(stats, m.n_genes)
     sf_mean = factors.groupBy("experiment_id").agg(F.avg("size_factor").alias("mean_size_factor"))
-    values = normalize.log_normalize(m.entries, factors)
+    values = normalize.log_normalize(m.entries, factors).checkpoint(eager=True)
     top = top_variable_genes(values, m.cells, m.genes, n_top)
-    features = feature_table(top)
+    features = feature_table(top).checkpoint(eager=True)
     eligible = cells_per_experiment(m.cells).where(F.col("n_cells") >= 2).select("experiment_id")
     cells = m.cells.join(eligible, "experiment_id", "left_semi")
     vectors = standardized_vectors(values, cells, features).checkpoint(eager=True)
