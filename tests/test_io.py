@@ -123,3 +123,38 @@ def test_inferred_schema_types(spark):
     numeric, errors = dense.numeric_fields(df.withColumn("row_id", F.col("line_no")), dense.inferred_schema(df))
     assert sorted(tuple(r["features"]) for r in numeric.collect()) == [(1.0, 2.5, 1e10), (4.0, 3.5, 7.0)]
     assert errors.count() == 0
+
+
+def test_generated_counts_are_reproducible_and_have_the_asked_density(spark):
+    from countmatrix.sources.generate import generate_sparse_counts
+
+    a = generate_sparse_counts(spark, 200, 300, zero_fraction=0.8, max_value=3000, seed=5, partitions=3)
+    b = generate_sparse_counts(spark, 200, 300, zero_fraction=0.8, max_value=3000, seed=5, partitions=11)
+    rows_a = sorted(tuple(r) for r in a.collect())
+    assert rows_a == sorted(tuple(r) for r in b.collect())
+    density = len(rows_a) / (200 * 300)
+    assert 0.18 < density < 0.22
+    values = [r[2] for r in rows_a]
+    assert min(values) >= 1 and max(values) <= 3000
+    assert 1350 < sum(values) / len(values) < 1650
+
+
+@pytest.mark.parametrize("content", ["1,2,3\n4,5", "1,2,3\n4,,6", "1,2,3\n4,x,6", "1,2,3,\n4,5,6,"])
+def test_delimited_matrix_rejects_bad_input(spark, content):
+    folder = tempfile.mkdtemp(prefix="delimited-bad-")
+    with open(f"{folder}/m.txt", "w") as fh:
+        fh.write(content)
+    with pytest.raises(Exception):
+        text.read_delimited_matrix(spark, folder, ",").collect()
+
+
+def test_delimited_matrices_per_group_delimiters(spark):
+    base = tempfile.mkdtemp(prefix="delimited-groups-")
+    for key, body in ((1, "1;0\n0;2"), (2, "3 4\n0 0\n5 0")):
+        import os
+        os.makedirs(f"{base}/experiment_id={key}")
+        with open(f"{base}/experiment_id={key}/part-00000.txt", "w") as fh:
+            fh.write(body)
+    delims = spark.createDataFrame([(1, ";"), (2, " ")], "experiment_id long, delimiter string")
+    got = sorted(tuple(r) for r in text.read_delimited_matrices(spark, base, delims).collect())
+    assert got == [(1, 0, 0, 1.0), (1, 1, 1, 2.0), (2, 0, 0, 3.0), (2, 0, 1, 4.0), (2, 2, 0, 5.0)]
