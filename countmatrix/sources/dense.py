@@ -12,13 +12,13 @@ Steps, all as DataFrame expressions:
    the experiment's first file and blank lines;
 2. number the remaining data lines consecutively per experiment with a
    global sort (no per-experiment window, see ``operators.positions``);
-3. split on the delimiter exactly, judge every field with higher-order array
+3. split on the delimiter exactly, check every field with higher-order array
    functions, and explode the valid lines into sparse entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countmatrix.operators.positions import consecutive_index
@@ -73,7 +73,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split and judge every data line.
+    """Split and check every data line.
 
     Adds ``gene_label``, ``counts`` (the count fields, trimmed of spaces),
     ``n_fields`` and ``reason`` (null for a valid line).
@@ -89,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Fast path: the count part of the line is a run of unsigned decimals
     # joined by the delimiter (spaces allowed around fields unless the
     # delimiter is itself a space) and holds no exponent that could overflow.
-    # Only lines failing it are judged field by field.
+    # Only lines failing it are checked field by field.
     pad = F.when(F.col("delimiter") == " ", F.lit("")).otherwise(F.lit(" *"))
     number = F.lit(UNSIGNED_PATTERN)
     whole = F.concat(F.lit("^"), pad, number, pad, F.lit("(?:\\Q"), F.col("delimiter"), F.lit("\\E"),

@@ -45,7 +45,7 @@ def cell_keys(cells: DataFrame) -> DataFrame:
     return cells.select("experiment_id", "cell_id")
 
 
-def judge_rows(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
+def classify_rows(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """Every input row with a ``reason`` column: null when the row is valid."""
     known_genes = panel_ids(genes).withColumn("_gene_known", F.lit(True))
     known_cells = cell_keys(cells).withColumn("_cell_known", F.lit(True))
@@ -67,7 +67,7 @@ def judge_rows(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
 
 def rejected_rows(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected input row, repeats kept."""
-    return judge_rows(umi_counts, cells, genes).where(F.col("reason").isNotNull()).select(
+    return classify_rows(umi_counts, cells, genes).where(F.col("reason").isNotNull()).select(
         "experiment_id", "release_no", "cell_id", "gene_id", "umi", "loaded_at", "reason"
     )
 

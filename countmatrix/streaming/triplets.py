@@ -4,7 +4,7 @@ that follow from the current counts.
 Source: a landing folder where new Parquet files of raw triplets appear
 (append-only; rows may arrive in any order and arbitrarily late).
 
-Stateful step: rows are judged against the static cells and genes tables,
+Stateful step: rows are checked against the static cells and genes tables,
 then grouped by (experiment_id, release_no, cell_id) into
 ``applyInPandasWithState``.  The state of a cell is its latest value per gene
 (latest loaded_at, larger umi on a tie), so it is bounded by the panel size.
@@ -45,7 +45,7 @@ from pyspark.sql.types import (
 )
 
 from countmatrix.operators import normalize
-from countmatrix.operators.matrix import CountMatrices, triplet_cells
+from countmatrix.operators.matrix import triplet_cells
 from countmatrix.operators.stats import cell_statistics
 from countmatrix.sources import triplets
 from countmatrix.sources.tables import read_partitions, replace_partitions
@@ -136,8 +136,8 @@ def _merge_cell(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def cell_versions(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """The stateful step over a stream of raw triplets (see module doc)."""
-    judged = triplets.judge_rows(rows, cells, genes)
-    return judged.groupBy("experiment_id", "release_no", "cell_id").applyInPandasWithState(
+    checked = triplets.classify_rows(rows, cells, genes)
+    return checked.groupBy("experiment_id", "release_no", "cell_id").applyInPandasWithState(
         _merge_cell, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
