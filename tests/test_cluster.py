@@ -131,3 +131,15 @@ def test_percent_delta_summary(spark, a, b, summary):
     grid = spark.createDataFrame([(1, len(a) * len(a[0]))], "g long, n_entries long")
     row = evaluate.percent_delta_summary(deltas, grid, "g").first()
     assert (row["max_delta"], row["mean_delta"], row["max_abs_delta"], row["mean_abs_delta"]) == pytest.approx(summary)
+
+
+def test_kmeans_distributed_centers_match_collected_centers(spark):
+    rng = np.random.default_rng(21)
+    pts = np.vstack([rng.normal(0, 1, (25, 3)), rng.normal(5, 1, (25, 3))])
+    df = _frame(spark, pts)
+    local = cluster.kmeans(df, "g", "id", "x", k=2, seed=1)
+    spread = cluster.kmeans(df, "g", "id", "x", k=2, seed=1, local_center_limit=0)
+    a = {r["id"]: r["cluster"] for r in local.assignments.collect()}
+    b = {r["id"]: r["cluster"] for r in spread.assignments.collect()}
+    assert a == b
+    assert local.cost.first()["cost"] == pytest.approx(spread.cost.first()["cost"], rel=1e-12)

@@ -101,3 +101,24 @@ def test_wide_file_dual_route_matches_primal(spark):
         w, v, s = _numpy_pca(x, k)
         for c in range(k):
             assert np.allclose([got[(g, i, c + 1)] for i in range(x.shape[0])], s[:, c], atol=1e-8)
+
+
+def test_randomized_pca_matches_exact_on_a_clear_spectrum(spark):
+    from countmatrix.operators.randomized import randomized_pca
+
+    rng = np.random.default_rng(31)
+    n, d = 60, 14
+    basis = np.linalg.qr(rng.normal(size=(d, d)))[0]
+    x = (rng.normal(size=(n, d)) * np.array([9, 7, 5, 3, 2, 1.5, 1, .5, .4, .3, .2, .1, .05, .01])) @ basis.T
+    rows = [(1, i, j, float(x[i, j])) for i in range(n) for j in range(d)]
+    entries = spark.createDataFrame(rows, "grp long, row long, col long, value double")
+    row_axis = spark.createDataFrame([(1, i) for i in range(n)], "grp long, row long")
+    col_axis = spark.createDataFrame([(1, j) for j in range(d)], "grp long, col long")
+    loadings, eigenvalues = randomized_pca(entries, row_axis, col_axis, n, k=3, oversample=6)
+    w, v, _ = _numpy_pca(x, 3)
+    got_w = sorted((r["component"], r["eigenvalue"]) for r in eigenvalues.collect())
+    assert np.allclose([e for _, e in got_w], w, rtol=1e-6)
+    got = {(r["col"], r["component"]): r["loading"] for r in loadings.collect()}
+    for c in range(3):
+        vec = np.array([got[(j, c + 1)] for j in range(d)])
+        assert abs(abs(vec @ v[:, c]) - 1) < 1e-6
