@@ -158,3 +158,35 @@ def test_delimited_matrices_per_group_delimiters(spark):
     delims = spark.createDataFrame([(1, ";"), (2, " ")], "experiment_id long, delimiter string")
     got = sorted(tuple(r) for r in text.read_delimited_matrices(spark, base, delims).collect())
     assert got == [(1, 0, 0, 1.0), (1, 1, 1, 2.0), (2, 0, 0, 3.0), (2, 0, 1, 4.0), (2, 2, 0, 5.0)]
+
+
+def test_export_and_compare_equals_direct_computation(spark, data_dir):
+    from countmatrix.functions.columns import round_by_magnitude
+    from countmatrix.operators import evaluate, normalize
+    from countmatrix.operators.matrix import count_matrices
+    from countmatrix.plans.export import export_and_compare
+    from countmatrix.sources import triplets
+    from countmatrix.sources.tables import read_tables
+
+    root = f"{data_dir}/sf0.01"
+    got = {r["experiment_id"]: r for r in export_and_compare(spark, root).collect()}
+    t = read_tables(spark, root)
+    by_release = triplets.counts_by_release(t["umi_counts"], t["cells"], t["genes"])
+    key = ["experiment_id", "gene_id", "cell_id"]
+    rounded = {}
+    for release in (1, 2):
+        counts = by_release.where((F.col("release_no") == release) & (F.col("umi") > 0))
+        counts = counts.where(F.col("experiment_id").isin(list(got)))
+        cells = t["cells"].where(F.col("experiment_id").isin(list(got)))
+        m = count_matrices(t["umi_counts"], cells, t["genes"], counts=counts)
+        rounded[release] = normalize.pareto_normalize(m.entries, m.n_genes).select(
+            *key, round_by_magnitude("normalized").alias("value"))
+    n_genes = t["genes"].count()
+    grid = t["cells"].where(F.col("experiment_id").isin(list(got))).groupBy("experiment_id").agg(
+        (F.count("*") * F.lit(n_genes)).alias("n_entries"))
+    want = evaluate.percent_delta_summary(evaluate.percent_delta(rounded[1], rounded[2], key), grid)
+    want = {r["experiment_id"]: r for r in want.collect()}
+    assert set(got) == set(want) and len(got) > 0
+    for e in got:
+        for col in ("n_entries", "max_delta", "mean_delta", "max_abs_delta", "mean_abs_delta"):
+            assert got[e][col] == pytest.approx(want[e][col], rel=1e-12, abs=1e-12)
