@@ -190,3 +190,24 @@ def test_export_and_compare_equals_direct_computation(spark, data_dir):
     for e in got:
         for col in ("n_entries", "max_delta", "mean_delta", "max_abs_delta", "mean_abs_delta"):
             assert got[e][col] == pytest.approx(want[e][col], rel=1e-12, abs=1e-12)
+
+
+def test_matrix_csv_lines_read_back_to_rounded_values(spark, small_dir):
+    from countmatrix.functions.columns import round_by_magnitude
+    from countmatrix.operators import normalize
+    from countmatrix.operators.matrix import cell_positions
+    from countmatrix.plans.export import gene_line_numbers, write_matrix_csv
+    from countmatrix.plans.triplet import load_matrices
+
+    lines = write_matrix_csv(spark, small_dir)
+    parsed = lines.select("experiment_id", "line_no", F.posexplode(F.split("line", ",")).alias("pos", "text"))
+    got = {(r["experiment_id"], r["line_no"], r["pos"]): float(r["text"]) for r in parsed.collect()}
+    m = load_matrices(spark, small_dir)
+    want = normalize.pareto_normalize(m.entries, m.n_genes).join(cell_positions(m.cells), ["experiment_id", "cell_id"]) \
+        .join(gene_line_numbers(m.genes), "gene_id") \
+        .select("experiment_id", "line_no", "pos", round_by_magnitude("normalized").alias("v"))
+    want = {(r["experiment_id"], r["line_no"], r["pos"]): r["v"] for r in want.collect()}
+    widths = {r["experiment_id"]: r["n"] for r in m.cells.groupBy("experiment_id").agg(F.count("*").alias("n")).collect()}
+    assert len(got) == sum(w * m.n_genes for w in widths.values())
+    for k, v in got.items():
+        assert v == want.get(k, 0.0), k
