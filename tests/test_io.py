@@ -211,3 +211,22 @@ def test_matrix_csv_lines_read_back_to_rounded_values(spark, small_dir):
     assert len(got) == sum(w * m.n_genes for w in widths.values())
     for k, v in got.items():
         assert v == want.get(k, 0.0), k
+
+
+def test_wide_normalized_arrays_agree_with_sparse_normalization(spark, data_dir):
+    from countmatrix.plans.dense import pareto_normalize_dense, pareto_normalize_wide
+
+    root = f"{data_dir}/odd"
+    sparse = {(r["experiment_id"], r["row_id"], r["col_id"]): r["normalized"]
+              for r in pareto_normalize_dense(spark, root).collect()}
+    rows = pareto_normalize_wide(spark, root).collect()
+    assert rows
+    seen = 0
+    for r in rows:
+        assert len(r["counts"]) == len(r["normalized_features"])
+        for j, (x, y) in enumerate(zip(r["counts"], r["normalized_features"])):
+            want = sparse.get((r["experiment_id"], r["row_id"], j), 0.0)
+            assert y == pytest.approx(want, rel=1e-12, abs=0.0)
+            assert (x == 0) == (y == 0) or want == 0.0
+            seen += want != 0.0
+    assert seen == len(sparse)
