@@ -207,6 +207,8 @@ def links_among(sets: list[np.ndarray], keys: np.ndarray, side: np.ndarray) -> l
     sets differ in at least as many shingles as their rows in bits, which rules
     most pairs out; the others are compared exactly unless already connected.
     """
+    if len(sets) < 3:
+        return [(int(keys[0]), int(keys[1]))] if len(sets) == 2 and linked(*sets) else []
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets, keys, side = [sets[i] for i in order], keys[order], side[order]
     size = np.array([len(s) for s in sets])
@@ -232,6 +234,8 @@ def links_among(sets: list[np.ndarray], keys: np.ndarray, side: np.ndarray) -> l
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    if PART * max(len(a), len(b)) > WHOLE * min(len(a), len(b)):
+        return False
     both = len(np.intersect1d(a, b, assume_unique=True))
     return WHOLE * both >= PART * (len(a) + len(b) - both) > 0
 
@@ -256,25 +260,40 @@ def connected(links: DataFrame) -> DataFrame:
         roots = lower.join(moves, "root").select("node", F.col("next").alias("root"))
 
 
-def similar_sets(met: DataFrame, texts: DataFrame, block: int = 1000) -> DataFrame:
+def similar_sets(met: DataFrame, sets: DataFrame, docs: DataFrame, block: int = 1000) -> DataFrame:
     """(a, b): links that connect all linked sets among those that met at the same hub.
 
-    ``texts`` has one text (node, text) for each set.  The sets of a hub are dealt
-    into blocks; a task compares one or two blocks, whatever the hub's size.
+    ``sets`` names a document (node, id) for each set and ``docs`` has the texts
+    (id, text).  The sets of a hub are dealt into blocks; one comparison holds one
+    or two blocks, whatever the hub's size.
     """
     counts = met.groupBy("hub").agg(F.ceil(F.count("*") / block).alias("blocks"))
     members = met.select("hub", "node").union(met.select("hub", F.col("hub").alias("node")).distinct()).join(counts, "hub")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda o: F.struct(
         F.least(o, F.col("own")).alias("low"), F.greatest(o, F.col("own")).alias("high")))
-    dealt = members.withColumn("own", own).withColumn("cell", F.explode(others)).select(
-        "hub", "node", "own", "cell.low", "cell.high").join(texts, "node")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("cell", F.explode(others))
+    dealt = dealt.join(sets, "node").select("id", "hub", "node", "own", "cell.low", "cell.high").join(docs, "id").drop("id")
 
-    def compare(b: pd.DataFrame) -> pd.DataFrame:
-        found = links_among(shingle_sets(b["text"].tolist()), b["node"].to_numpy(), b["own"].to_numpy())
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return dealt.groupBy("hub", "low", "high").applyInPandas(compare, "a long, b long")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows arrive in order of their cells; the last cell of a batch may go on in the next."""
+        cell, sets, keys, side = None, [], [], []
+        for b in batches:
+            found = []
+            columns = (b["hub"], b["low"], b["high"], b["node"], b["own"], shingle_sets(b["text"].tolist()))
+            for hub, low, high, node, own, shingles in zip(*columns, strict=True):
+                if (hub, low, high) != cell:
+                    found += links_among(sets, np.array(keys), np.array(side))
+                    cell, sets, keys, side = (hub, low, high), [], [], []
+                # Rows that share an id may have other texts.
+                if len(shingles) and set_key(shingles) == node:
+                    sets.append(shingles)
+                    keys.append(node)
+                    side.append(own)
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        yield pd.DataFrame(links_among(sets, np.array(keys), np.array(side)), columns=["a", "b"], dtype="int64")
+
+    ordered = dealt.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
+    return ordered.mapInPandas(compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -289,9 +308,8 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     sets = table.where("node is not null")
     met = meeting_sets(rows, common_counts(table))
     involved = met.select("node").union(met.select("hub")).distinct()
-    first = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(involved, "node")
-    texts = rows.join(first, "id").groupBy("node").agg(F.first("text").alias("text"))
-    roots = connected(similar_sets(met, texts))
+    named = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(involved, "node")
+    roots = connected(similar_sets(met, named, rows))
     placed = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(names, "root", "left").select(
