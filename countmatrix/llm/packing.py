@@ -13,6 +13,7 @@ weights come from the whole corpus: one number per vocabulary entry.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,31 +27,60 @@ from countmatrix.llm.common import stored
 from countmatrix.sources.tables import read_table
 
 PIECES = ("key long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
+# A full stop or comma between a letter and white space is a part of its own.
+ENDING = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])([.,])(?=[ \n])")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering words.
 
-    The tokenizer drops white space and never joins across it, so the ids of a
-    text are those of its parts between spaces and line ends.
+    The tokenizer lowers case, drops white space and never joins letters with
+    the marks after them, so the ids of a text are those of its words in lower
+    case.  ``memory`` holds the tokenizer's definition and keeps what is learned.
     """
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+    def __init__(self, memory: dict, kind: type = np.uint32) -> None:
+        if "tokenizer" not in memory:
+            tokenizer = Tokenizer.from_str(memory["definition"])
+            vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+            last = np.zeros(max(vocabulary.values()) + 1, bool)
+            last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+            memory |= {"tokenizer": tokenizer, "last": last, "words": {"": b""}}
+        self.tokenizer, self.last, self.words = memory["tokenizer"], memory["last"], memory["words"]
+        self.kind = np.dtype(kind)
+
+    def learn(self, words: list[str]) -> None:
+        """Words of letters only are one part each: many are encoded at once and told apart by their last ids."""
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), 1000):
+            some = letters[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.kind)
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
+            if len(ends) != len(some):
+                self.learn_singly(some)
+                continue
+            raw, start = ids.tobytes(), 0
+            for w, end in zip(some, ends, strict=True):
+                self.words[w] = raw[start:end]
+                start = end
+        self.learn_singly([w for w in words if not w.isalpha()])
+
+    def learn_singly(self, words: list[str]) -> None:
+        for w, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.words[w] = np.array(e.ids, self.kind).tobytes()
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        out, end = [], np.uint32(end_id).tobytes()
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if new := [w for w in set(words) if w not in self.known]:
-                for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[w] = np.array(e.ids, np.uint32).tobytes()
-            out.append(b"".join(map(self.known.__getitem__, words)) + end)
-        return out
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.words[""] = b""
+        # Lower case differs by context only beyond these characters; special tokens are told by their case.
+        parts = [(ENDING.sub(r" \1", t.lower()) if "<|" not in t and (t.isascii() or max(t) < "\u0100") else t)
+                 .replace("\n", " ").split(" ") for t in texts]
+        if new := list(set().union(*parts) - self.words.keys()):
+            self.learn(new)
+        end = np.array([end_id], self.kind).tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) + end for words in parts]
 
 
 def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id") -> tuple[DataFrame, np.ndarray, int, int]:
@@ -61,13 +91,15 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "
     """
     vocabulary = Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True)
     kind = np.uint16 if vocabulary <= 65536 else np.uint32
+    # A broadcast value lives as long as its Python worker, so tasks share what it remembers.
+    memory = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, holding, docs, tokens = WordEncoder(definition), np.zeros(vocabulary, np.int64), 0, 0
+        encoder, holding, docs, tokens = WordEncoder(memory.value, kind), np.zeros(vocabulary, np.int64), 0, 0
         for b in batches:
             for at in range(0, len(b), 256):
                 part = b.iloc[at:at + 256]
-                ids = [np.frombuffer(x, np.uint32).astype(kind) for x in encoder.encode(part["text"].tolist(), end_id)]
+                ids = [np.frombuffer(x, kind) for x in encoder.encode(part["text"].tolist(), end_id)]
                 for x in ids:
                     seen = np.zeros(vocabulary, bool) if len(x) > 20_000 else None
                     if seen is None:
