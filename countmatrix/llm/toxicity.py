@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -43,9 +44,12 @@ class Link:
     bias: float = -4.0
 
 
-def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_terms: int = 3000, steps: int = 200,
-             rate: float = 0.1, decay: float = 2e-3) -> Link:
-    """Logistic regression on the terms whose presence tells most about the label."""
+def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_terms: int = 3000, least_told: float = 40,
+             steps: int = 200, rate: float = 0.1, decay: float = 2e-3) -> Link:
+    """Logistic regression on the terms whose presence tells most about the label.
+
+    Terms with a chi-squared statistic below ``least_told`` are taken for chance.
+    """
     yes, no = Counter(), Counter()
     for d, y in zip(docs, label, strict=True):
         (yes if y else no).update(d)
@@ -56,8 +60,9 @@ def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_
     for t in yes.keys() | no.keys():
         if yes[t] + no[t] >= 5:
             p, q, both = yes[t] / n_yes, no[t] / n_no, (yes[t] + no[t]) / len(docs)
-            told[t] = (p - q) ** 2 / (both * (1 - both) + 1e-3)
-    chosen = {t: i for i, t in enumerate(sorted(told, key=lambda t: (-told[t], t))[:most_terms])}
+            told[t] = (p - q) ** 2 * n_yes * n_no / len(docs) / (both * (1 - both) + 1e-9)
+    clear = sorted((t for t, x in told.items() if x >= least_told), key=lambda t: (-told[t], t))
+    chosen = {t: i for i, t in enumerate(clear[:most_terms])}
     hits = [[chosen[t] for t in d if t in chosen] for d in docs]
     column, row = np.array([i for h in hits for i in h], np.int64), np.repeat(np.arange(len(docs)), [len(h) for h in hits])
     w, g, bias = np.zeros(len(chosen)), np.zeros(earlier.shape[1]), np.array([np.log(n_yes / n_no)])
@@ -103,6 +108,8 @@ def learn_toxicity(labelled: DataFrame, sample: int = 8000) -> list[Link]:
             yield pd.DataFrame({"toxic": b["toxic"], "words": [" ".join(sorted(set(WORDS.findall((t or "").lower())))) for t in b["text"]]})
 
     rows = drawn.select("text", F.col("toxic").cast("int").alias("toxic")).mapInPandas(split, "toxic int, words string").collect()
+    # Copies of one text would make its chance words look telling: one of each is enough.
+    rows = list({(r["toxic"], *sorted(r["words"].split(" "), key=lambda w: crc32(w.encode()))[:3]): r for r in rows}.values())
     if not rows:
         return [Link(earlier=np.zeros(i)) for i in range(len(CATEGORIES))]
     docs = [{t for w in r["words"].split(" ") for t in terms_of(w)} for r in rows]
