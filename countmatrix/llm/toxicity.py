@@ -58,7 +58,7 @@ def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_
         return Link({}, np.zeros(earlier.shape[1]), 8.0 if n_yes else -8.0)
     told = {}
     for t in yes.keys() | no.keys():
-        if yes[t] + no[t] >= 5:
+        if yes[t] + no[t] >= 12:
             p, q, both = yes[t] / n_yes, no[t] / n_no, (yes[t] + no[t]) / len(docs)
             told[t] = (p - q) ** 2 * n_yes * n_no / len(docs) / (both * (1 - both) + 1e-9)
     clear = sorted((t for t, x in told.items() if x >= least_told), key=lambda t: (-told[t], t))
