@@ -37,9 +37,6 @@ class CountMatrices:
     genes: DataFrame
     n_genes: int
 
-    def with_entries(self, entries: DataFrame) -> "CountMatrices":
-        return CountMatrices(entries, self.cells, self.genes, self.n_genes)
-
 
 def triplet_cells(cells: DataFrame, experiments: DataFrame) -> DataFrame:
     """Cells of experiments delivered as triplets."""
@@ -125,8 +122,3 @@ def cell_positions(cells: DataFrame) -> DataFrame:
     """0-based position of each cell among its experiment's cells by col_index."""
     keyed = cells.select("experiment_id", "cell_id", "col_index")
     return consecutive_index(keyed, ["experiment_id"], ["col_index", "cell_id"], "pos").drop("col_index")
-
-
-def label_gene_names(prefix: str, index) -> F.Column:
-    """'Gene1', 'Gene2', ... from a 0-based position."""
-    return F.concat(F.lit(prefix), (index + 1).cast("string"))

@@ -7,16 +7,14 @@ cells without a group take no part in group metrics.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countmatrix.operators import cluster, evaluate, silhouette
 from countmatrix.plans.cells import labeled_cells, reduce_cells, score_vectors
 from countmatrix.plans.triplet import load_matrices
-
-log = logging.getLogger(__name__)
+from countmatrix.session import scratch_path
+from countmatrix.sources.tables import overwriting
 
 KMEANS_SEED = 1
 CLARA_SEED = 1234
@@ -196,8 +194,11 @@ def metrics_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def analyze_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Log-normalize, reduce and CLARA-cluster cells; report ARI and silhouette."""
+def analyze_cells(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Log-normalize, reduce and CLARA-cluster cells; report ARI and silhouette.
+
+    Stores the measures and, beside them, two text lines for each experiment.
+    """
     m, points = cell_points(spark, root)
     fit = clara_on_cells(m, points)
     labels = labeled_cells(m.cells)
@@ -212,7 +213,10 @@ def analyze_cells(spark: SparkSession, root: str) -> DataFrame:
         "experiment_id", F.col("n_labeled").alias("n_cells"), "k",
         F.round("ari", 3).alias("ari"), F.round("mean_width", 3).alias("group_silhouette"),
     )
-    for row in out.limit(1000).collect():
-        log.info("experiment %s: ARI from normalized data: %s", row["experiment_id"], row["ari"])
-        log.info("experiment %s: Silhouette from normalized data: %s", row["experiment_id"], row["group_silhouette"])
-    return out
+    path = out_path or scratch_path(spark, "cell_analysis")
+    overwriting(out).parquet(f"{path}/measures")
+    measures = spark.read.parquet(f"{path}/measures")
+    lines = F.array(F.concat(F.lit("ARI from normalized data: "), _short_number(F.col("ari"))),
+                    F.concat(F.lit("Silhouette from normalized data: "), _short_number(F.col("group_silhouette"))))
+    overwriting(measures.select("experiment_id", F.explode(lines).alias("line"))).parquet(f"{path}/lines")
+    return measures

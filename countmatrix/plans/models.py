@@ -27,7 +27,7 @@ from countmatrix.plans.cells import (
 from countmatrix.plans.clusters import KMEANS_SEED, cell_kmeans, cell_points, distinct_enough
 from countmatrix.plans.triplet import load_matrices
 from countmatrix.session import scratch_path
-from countmatrix.sources.tables import read_partitioned
+from countmatrix.sources.tables import overwriting, read_partitioned
 
 DISTANCE_MEASURE = "euclidean"
 DEFAULT_CUTOFF = "2025-07-01"
@@ -40,7 +40,7 @@ def save_kmeans(fit: cluster.KMeansFit, path: str) -> None:
         F.col("grp").alias("experiment_id"), "k", F.lit(DISTANCE_MEASURE).alias("distance_measure"),
         F.col("cost").alias("training_cost"), "cluster", "center",
     )
-    model.write.mode("overwrite").partitionBy("experiment_id").parquet(path)
+    overwriting(model).partitionBy("experiment_id").parquet(path)
 
 
 def load_kmeans(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def fit_cell_model(m: CountMatrices, n_top: int = N_TOP_GENES, n_components: int
 
 def save_cell_model(model: CellModel, path: str) -> None:
     for name in ("size_factor_mean", "features", "components", "centers"):
-        getattr(model, name).write.mode("overwrite").partitionBy("experiment_id").parquet(f"{path}/{name}")
+        overwriting(getattr(model, name)).partitionBy("experiment_id").parquet(f"{path}/{name}")
 
 
 def load_cell_model(spark: SparkSession, path: str) -> CellModel:

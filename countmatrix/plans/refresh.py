@@ -14,6 +14,7 @@ only after the table was written, so a failed run is simply repeated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ def read_mark(spark: SparkSession, mark_path: str):
     """The stored high-water mark, or None before the first run."""
     try:
         rows = spark.read.parquet(mark_path).collect()
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0]["loaded_at_us"] if rows else None
 
@@ -35,7 +38,7 @@ def refresh_normalized(spark: SparkSession, umi_counts: DataFrame, cells: DataFr
                        experiments: DataFrame, table_path: str, mark_path: str) -> DataFrame:
     """Bring the normalized table at ``table_path`` up to date with ``umi_counts``."""
     mark = read_mark(spark, mark_path)
-    recent = umi_counts if mark is None else umi_counts.where(F.unix_micros("loaded_at") > F.lit(mark))
+    recent = umi_counts if mark is None else umi_counts.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
     changed = recent.select("experiment_id").distinct()
     rows = umi_counts.join(changed, "experiment_id", "left_semi")
     m = count_matrices(rows, cells, genes, experiments)

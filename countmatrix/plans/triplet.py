@@ -17,7 +17,7 @@ from countmatrix.operators.matrix import CountMatrices, count_matrices
 from countmatrix.operators.stats import CELL_KEY, cell_statistics
 from countmatrix.session import scratch_path
 from countmatrix.sources import triplets
-from countmatrix.sources.tables import read_partitioned, read_tables
+from countmatrix.sources.tables import overwriting, read_partitioned, read_tables
 
 ENTRY_KEY = ["experiment_id", "gene_id", "cell_id"]
 
@@ -136,15 +136,10 @@ def pareto_normalize(spark: SparkSession, root: str, out_path: str | None = None
     m = load_matrices(spark, root)
     out = out_path or scratch_path(spark, "pareto_normalized")
     normalized = pareto_normalized(m)
-    normalized.sortWithinPartitions("experiment_id").write.mode("overwrite").partitionBy("experiment_id").parquet(out)
+    overwriting(normalized.sortWithinPartitions("experiment_id")).partitionBy("experiment_id").parquet(out)
     return read_partitioned(spark, out).select("experiment_id", "gene_id", "cell_id", "normalized")
 
 
-def pareto_normalize_lazy(spark: SparkSession, root: str) -> DataFrame:
-    """The normalized entries as a lazy plan, without writing them."""
-    return pareto_normalized(load_matrices(spark, root))
-
-
 def pareto_normalize_unguarded(spark: SparkSession, root: str) -> DataFrame:
     return normalize.pareto_normalize_unguarded(load_matrices(spark, root))
 
@@ -219,13 +214,7 @@ def adjusted_rand_index(spark: SparkSession, root: str) -> DataFrame:
 
 def _reprocessed(spark: SparkSession, root: str):
     t = read_tables(spark, root)
-    by_release = triplets.counts_by_release(t["umi_counts"], t["cells"], t["genes"])
-    both = (
-        by_release.where(F.col("release_no").isin(1, 2))
-        .groupBy("experiment_id").agg(F.countDistinct("release_no").alias("_n"))
-        .where(F.col("_n") == 2).select("experiment_id")
-    )
-    stored = by_release.where(F.col("umi") > 0).join(both, "experiment_id", "left_semi")
+    both, stored = triplets.reprocessed_counts(t["umi_counts"], t["cells"], t["genes"])
     a = stored.where(F.col("release_no") == 1).select(*ENTRY_KEY, F.col("umi").alias("value"))
     b = stored.where(F.col("release_no") == 2).select(*ENTRY_KEY, F.col("umi").alias("value"))
     return t, both, a, b

@@ -89,11 +89,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Fast path: the count part of the line is a run of unsigned decimals
     # joined by the delimiter (spaces allowed around fields unless the
     # delimiter is itself a space) and holds no exponent that could overflow.
-    # Only lines failing it are checked field by field.
+    # Only lines failing it are checked field by field.  The repeated group is
+    # possessive: it keeps no state per field, so lines may have any width.
     pad = F.when(F.col("delimiter") == " ", F.lit("")).otherwise(F.lit(" *"))
     number = F.lit(UNSIGNED_PATTERN)
     whole = F.concat(F.lit("^"), pad, number, pad, F.lit("(?:\\Q"), F.col("delimiter"), F.lit("\\E"),
-                     pad, number, pad, F.lit(")*$"))
+                     pad, number, pad, F.lit(")*+$"))
     body = F.when(gene, F.expr("array_join(slice(fields, 2, greatest(size(fields) - 1, 0)), delimiter)")).otherwise(
         F.col("line"))
     fast_ok = (F.size(fields) == F.col("n_cells")) & F.rlike(body, whole) & ~body.rlike("[eE]")
@@ -131,14 +132,14 @@ def entries(parsed: DataFrame) -> DataFrame:
     exploded = rows.select("experiment_id", "row_id", F.posexplode("counts").alias("col_id", "text"))
     return exploded.select(
         "experiment_id", "row_id", F.col("col_id").cast("bigint").alias("col_id"),
-        F.col("text").cast("double").alias("value"),
+        F.col("text").try_cast("double").alias("value"),
     ).where(F.col("value") != 0)
 
 
 def dense_values(parsed: DataFrame) -> DataFrame:
     """Valid rows with their counts as a dense double array, in column order."""
     return valid_rows(parsed).select(
-        "experiment_id", "row_id", F.transform("counts", lambda f: f.cast("double")).alias("values")
+        "experiment_id", "row_id", F.transform("counts", lambda f: f.try_cast("double")).alias("values")
     )
 
 

@@ -6,7 +6,7 @@ that Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # The project's own tables: the gene panel, submitted experiments, cells
@@ -27,6 +27,14 @@ def read_tables(spark: SparkSession, root: str, names=MATRIX_TABLES) -> dict[str
     return {name: read_table(spark, root, name) for name in names}
 
 
+def overwriting(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole table at its path, whatever the session's settings.
+
+    Partitions that ``df`` no longer has are removed with the rest.
+    """
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def replace_partitions(df: DataFrame, path: str, touched: DataFrame, marker_col: str,
                        partition_col: str = "experiment_id") -> None:
     """Replace the partitions of the ``touched`` keys whole, even when empty.

@@ -55,8 +55,8 @@ def read_delimited_matrix(spark: SparkSession, path: str, delimiter: str = ",")
     """A headerless numeric text matrix as sparse entries (row_id, col_id, value).
 
     Rows are numbered by position across the files in name order; zeros are
-    dropped.  A non-numeric field or a ragged line stops the job with an
-    error naming the line.
+    dropped.  A line of another width than the first, or a field that is not a
+    finite number >= 0, stops the job with an error naming the line.
     """
     lines = number_lines_across_files(read_lines_in_order(spark, path), [])
     return _parse_matrix(lines.withColumn("_delim", F.lit(delimiter)), [])
@@ -81,27 +81,24 @@ def text_lines_by_group(spark: SparkSession, path: str, group_col: str) -> DataF
 
 def _parse_matrix(lines: DataFrame, group_cols: list[str]) -> DataFrame:
     fields = F.split(F.col("line"), F.concat(F.lit(r"\Q"), F.col("_delim"), F.lit(r"\E")), -1)
-    widths = lines.select(*group_cols, F.size(fields).alias("_n")).groupBy(*group_cols).agg(
-        F.min("_n").alias("_min"), F.max("_n").alias("_width"))
+    widths = lines.select(*group_cols, "line_no", F.size(fields).alias("_n")).groupBy(*group_cols).agg(
+        F.min_by("_n", "line_no").alias("_width"))
     checked = (lines.join(widths, group_cols) if group_cols else lines.crossJoin(widths)).withColumn(
         "_fields", fields)
     ragged = F.raise_error(F.concat(F.lit("ragged line "), F.col("line_no").cast("string"), F.lit(" in "),
                                     F.col("file_path")))
     exploded = checked.select(
         *group_cols, "line_no", "file_path",
-        F.when(F.col("_min") != F.col("_width"), ragged).alias("_check"),
+        F.when(F.size("_fields") != F.col("_width"), ragged).alias("_check"),
         F.posexplode("_fields").alias("col_id", "text"),
     )
     value = F.trim("text").try_cast("double")
-    bad = F.raise_error(F.concat(F.lit("not a number: '"), F.col("text"), F.lit("' on line "),
+    counts = value.isNotNull() & ~F.isnan(value) & (value >= 0) & (value < float("inf"))
+    bad = F.raise_error(F.concat(F.lit("not a count: '"), F.col("text"), F.lit("' on line "),
                                  F.col("line_no").cast("string"), F.lit(" of "), F.col("file_path")))
     parsed = exploded.select(
         *group_cols, F.col("line_no").alias("row_id"), F.col("col_id").cast("bigint").alias("col_id"),
-        F.coalesce(F.col("_check").cast("double"), F.when(value.isNull(), bad.cast("double")).otherwise(value))
+        F.coalesce(F.col("_check").cast("double"), F.when(~counts, bad.cast("double")).otherwise(value))
         .alias("value"),
     )
     return parsed.where(F.col("value") != 0)
-
-
-def _quote(delimiter: str) -> str:
-    return r"\Q" + delimiter + r"\E"

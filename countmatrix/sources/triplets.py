@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countmatrix.sources.tables import overwriting
+
 KEY = ["experiment_id", "cell_id", "gene_id"]
 
 # Quarantine reasons, checked in this order; the first that applies is kept.
@@ -93,16 +95,26 @@ def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def counts_by_release(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
-    """De-duplicated valid counts of every release, zeros included."""
-    return latest_per_key(valid_rows(umi_counts, cells, genes), ["experiment_id", "release_no", "cell_id", "gene_id"])
-
-
 def current_release(umi_counts: DataFrame) -> DataFrame:
     """Highest release_no among all rows of each experiment (a small table)."""
     return umi_counts.groupBy("experiment_id").agg(F.max("release_no").alias("current_release"))
 
 
+def current_rows(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
+    """Valid triplets of each experiment's latest release.
+
+    The latest release travels with the cells and meets the triplets by cell;
+    joined by experiment alone, a large experiment would land in one task.  No
+    release is newer than the latest, so ``>=`` selects it and leaves the
+    triplets partitioned by (experiment_id, cell_id) for the next steps.
+    """
+    keys = cell_keys(cells).join(current_release(umi_counts), "experiment_id").select(
+        F.col("experiment_id").alias("_experiment"), F.col("cell_id").alias("_cell"), "current_release")
+    rows = umi_counts.where(row_is_valid()).join(panel_ids(genes), "gene_id", "left_semi")
+    return rows.join(keys, (F.col("experiment_id") == F.col("_experiment")) & (F.col("cell_id") == F.col("_cell"))
+                     & (F.col("release_no") >= F.col("current_release")), "left_semi")
+
+
 def current_counts(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """The current sparse count table.
 
@@ -110,42 +122,31 @@ def current_counts(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame, ke
     de-duplication, so a newer release replaces an experiment's matrix whole.
     Zeros mean "absent" and are dropped unless ``keep_zeros``.
     """
-    release = current_release(umi_counts)
-    valid = (
-        valid_rows(umi_counts, cells, genes)
-        .join(release, "experiment_id")
-        .where(F.col("release_no") == F.col("current_release"))
-        .drop("current_release")
-    )
-    latest = latest_per_key(valid, ["experiment_id", "release_no", "cell_id", "gene_id"])
+    latest = latest_per_key(current_rows(umi_counts, cells, genes), ["experiment_id", "release_no", "cell_id", "gene_id"])
     if not keep_zeros:
         latest = latest.where(F.col("umi") > 0)
     return latest.select(*CURRENT_COLUMNS)
 
 
-def release_counts(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame, release_no: int) -> DataFrame:
-    """Counts one release would give if it were the latest (zeros dropped)."""
-    rows = valid_rows(umi_counts, cells, genes).where(F.col("release_no") == F.lit(release_no))
-    return latest_per_key(rows, ["experiment_id", "release_no", "cell_id", "gene_id"]).where(F.col("umi") > 0)
+def reprocessed_counts(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Experiments with valid rows in releases 1 and 2, and their counts in both (zeros dropped)."""
+    valid = valid_rows(umi_counts, cells, genes).where(F.col("release_no").isin(1, 2))
+    both = valid.groupBy("experiment_id").agg(F.countDistinct("release_no").alias("_n")).where("_n = 2").select("experiment_id")
+    keys = cell_keys(cells).join(both, "experiment_id", "left_semi")
+    rows = valid.join(keys, ["experiment_id", "cell_id"], "left_semi")
+    return both, latest_per_key(rows, ["experiment_id", "release_no", "cell_id", "gene_id"]).where(F.col("umi") > 0)
 
 
 def write_current_counts(counts: DataFrame, path: str) -> None:
-    """Write the table partitioned by experiment.
+    """Write the whole table, partitioned by experiment.
 
     Rows are only sorted within their partitions, not shuffled by experiment:
     one experiment may hold a large share of all rows, and a shuffle on it
-    would funnel that share through one task.  With dynamic partition overwrite, each experiment present in ``counts``
-    replaces its folder whole and other experiments stay untouched, so a rerun
-    on the same input writes the same rows and never duplicates them.
+    would funnel that share through one task.  Experiments without current
+    counts vanish from the table.
     """
-    (
-        counts.sortWithinPartitions("experiment_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("experiment_id")
-        .parquet(path)
-    )
+    overwriting(counts.sortWithinPartitions("experiment_id")).partitionBy("experiment_id").parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
+    overwriting(rejects).partitionBy("reason").parquet(path)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from countmatrix.operators import cluster, evaluate, silhouette
+from countmatrix.plans.wide import cluster_rows
 
 
 def _frame(spark, points, labels=None, group=1):
@@ -133,13 +134,19 @@ def test_percent_delta_summary(spark, a, b, summary):
     assert (row["max_delta"], row["mean_delta"], row["max_abs_delta"], row["mean_abs_delta"]) == pytest.approx(summary)
 
 
-def test_kmeans_distributed_centers_match_collected_centers(spark):
+def test_kmeans_tells_whether_it_converged(spark):
     rng = np.random.default_rng(21)
-    pts = np.vstack([rng.normal(0, 1, (25, 3)), rng.normal(5, 1, (25, 3))])
-    df = _frame(spark, pts)
-    local = cluster.kmeans(df, "g", "id", "x", k=2, seed=1)
-    spread = cluster.kmeans(df, "g", "id", "x", k=2, seed=1, local_center_limit=0)
-    a = {r["id"]: r["cluster"] for r in local.assignments.collect()}
-    b = {r["id"]: r["cluster"] for r in spread.assignments.collect()}
-    assert a == b
-    assert local.cost.first()["cost"] == pytest.approx(spread.cost.first()["cost"], rel=1e-12)
+    df = _frame(spark, rng.normal(0, 1, (60, 3)))
+    assert not cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=1).converged
+    fit = cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=60)
+    assert fit.converged and 1 < fit.iterations < 60
+
+
+def test_rows_that_cannot_be_told_apart_stay_in_the_result(spark):
+    rows = [(1, 0, [1.0, 2.0])] + [(2, i, [3.0, 3.0]) for i in range(4)]
+    rows += [(3, i, [float(10 * (i // 3)), float(i % 3)]) for i in range(6)]
+    points = spark.createDataFrame(rows, "experiment_id long, row_id long, f array<double>")
+    got = {(r["experiment_id"], r["row_id"]): (r["cluster"], r["silhouette"]) for r in cluster_rows(points, "f").collect()}
+    assert len(got) == len(rows)
+    assert {got[k] for k in got if k[0] < 3} == {(0, 0.0)}
+    assert [got[3, i][0] for i in range(6)] == [0, 0, 0, 1, 1, 1] and got[3, 0][1] > 0.8

@@ -1,9 +1,78 @@
-"""Ingest reruns: writing the current table twice gives the same rows."""
+"""Ingest: reruns into the same folder, very wide lines, and the shuffles of the triplets."""
 
 from __future__ import annotations
 
+import datetime
+import math
+import re
+
+import pytest
+
 from countmatrix.plans import dense, triplet
 from countmatrix.session import scratch_path
+from countmatrix.sources import dense as dense_source
+from countmatrix.sources import triplets
+
+DAY = datetime.datetime(2025, 1, 1)
+COUNTS = "experiment_id long, release_no int, cell_id long, gene_id long, umi double, loaded_at timestamp"
+
+
+def write_tables(spark, rows):
+    """A folder with two experiments of one cell each, one gene, and the given counts."""
+    root = scratch_path(spark, "made-tables")
+    tables = {
+        "umi_counts": ([(*r, DAY) for r in rows], COUNTS),
+        "cells": ([(1, 10, 0), (2, 20, 0)], "experiment_id long, cell_id long, col_index int"),
+        "genes": ([(1, "A")], "gene_id long, symbol string"),
+        "experiments": ([(1, "triplets"), (2, "triplets")], "experiment_id long, delivery string"),
+        "matrix_lines": ([], "experiment_id long"),
+    }
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_rerun_replaces_what_no_longer_holds(spark):
+    out = scratch_path(spark, "rerun-replaced")
+    before = write_tables(spark, [(1, 1, 10, 1, 5.0), (2, 1, 20, 1, 7.0), (2, 1, 20, 9, 1.0)])
+    assert {r["experiment_id"] for r in triplet.current_counts(spark, before, out).collect()} == {1, 2}
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["unknown_gene"]
+    # The second release of experiment 2 holds an invalid row only.
+    after = write_tables(spark, [(1, 1, 10, 1, 5.0), (2, 1, 20, 1, 7.0), (2, 2, 20, 1, -1.0)])
+    assert {r["experiment_id"] for r in triplet.current_counts(spark, after, out).collect()} == {1}
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["negative_umi"]
+
+
+def test_triplets_are_never_shuffled_by_experiment_alone(spark):
+    t = {n: spark.read.parquet(f"{write_tables(spark, [(1, 1, 10, 1, 5.0)])}/{n}.parquet") for n in ("umi_counts", "cells", "genes")}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [triplets.current_counts(**t), triplets.reprocessed_counts(**t)[1]]
+        for df in plans:
+            plan = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: hashpartitioning\(([^)]*)\)", plan)
+            keys = [keys for columns, keys in moved if "gene_id" in columns and "cell_id" in columns]
+            assert keys and all("cell_id" in k for k in keys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_lines_of_a_hundred_thousand_fields(spark):
+    width = 100_000
+    texts = [",".join(str((i + j) % 7) for j in range(width)) for i in range(3)]
+    texts.append(texts[0][:-1] + "x")
+    lines = spark.createDataFrame([(1, "a.csv", i, t, DAY) for i, t in enumerate(texts)],
+                                  "experiment_id long, file_name string, line_no long, line string, loaded_at timestamp")
+    experiments = spark.createDataFrame([(1, "dense", ",", False, False, width)],
+                                        "experiment_id long, delivery string, delimiter string, has_header boolean, has_gene_column boolean, n_cells int")
+    parsed = dense_source.parse_lines(dense_source.data_lines(lines, experiments))
+    assert [r["reason"] for r in dense_source.rejected_lines(parsed).collect()] == ["not_numeric"]
+    rows = {r["row_id"]: r for r in dense.normalized_rows(parsed).collect()}
+    assert sorted(rows) == [0, 1, 2]
+    for j in (0, 3, width - 1):
+        log_sum = sum(math.log1p((i + j) % 7) for i in range(3))
+        assert rows[1]["normalized_features"][j] == pytest.approx((1 + j) % 7 * 3 / log_sum)
 
 
 def test_current_counts_rerun_has_no_duplicates(spark, small_dir):

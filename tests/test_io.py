@@ -139,12 +139,14 @@ def test_generated_counts_are_reproducible_and_have_the_asked_density(spark):
     assert 1350 < sum(values) / len(values) < 1650
 
 
-@pytest.mark.parametrize("content", ["1,2,3\n4,5", "1,2,3\n4,,6", "1,2,3\n4,x,6", "1,2,3,\n4,5,6,"])
-def test_delimited_matrix_rejects_bad_input(spark, content):
+@pytest.mark.parametrize("content, named", [
+    ("1,2,3\n4,5", "ragged line 1 "), ("1,2,3\n4,5,6\n7,8,9,10", "ragged line 2 "), ("1,2,3\n4,,6", "line 1 "),
+    ("1,2,3\n4,x,6", "'x'"), ("1,2,3,\n4,5,6,", "line 0 "), ("1,NaN", "'NaN'"), ("1,Infinity", "'Infinity'"), ("1,-2", "'-2'")])
+def test_delimited_matrix_rejects_bad_input(spark, content, named):
     folder = tempfile.mkdtemp(prefix="delimited-bad-")
     with open(f"{folder}/m.txt", "w") as fh:
         fh.write(content)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match=named):
         text.read_delimited_matrix(spark, folder, ",").collect()
 
 
@@ -171,7 +173,8 @@ def test_export_and_compare_equals_direct_computation(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = {r["experiment_id"]: r for r in export_and_compare(spark, root).collect()}
     t = read_tables(spark, root)
-    by_release = triplets.counts_by_release(t["umi_counts"], t["cells"], t["genes"])
+    valid = triplets.valid_rows(t["umi_counts"], t["cells"], t["genes"])
+    by_release = triplets.latest_per_key(valid, ["experiment_id", "release_no", "cell_id", "gene_id"])
     key = ["experiment_id", "gene_id", "cell_id"]
     rounded = {}
     for release in (1, 2):
