@@ -13,7 +13,7 @@ weights come from the whole corpus: one number per vocabulary entry.
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +27,21 @@ from countmatrix.llm.common import stored
 from countmatrix.sources.tables import read_table
 
 PIECES = ("key long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-CACHED_WORDS = 700_000
-# A full stop or comma between a letter and white space is a part of its own.
-ENDING = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])([.,])(?=[ \n])")
+CACHED_WORDS = 900_000
+# ASCII punctuation: after letters, a run of it is a part of its own.
+MARKS = string.punctuation
+
+
+class KnownWords(dict):
+    """Ids of words.  A word asked for the first time gets a place that is filled later."""
+
+    def __init__(self) -> None:
+        super().__init__({"": b""})
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        place = self[word] = self.new[word] = bytearray()
+        return place
 
 
 class WordEncoder:
@@ -46,13 +58,30 @@ class WordEncoder:
             vocabulary = tokenizer.get_vocab(with_added_tokens=False)
             last = np.zeros(max(vocabulary.values()) + 1, bool)
             last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-            memory |= {"tokenizer": tokenizer, "last": last, "words": {"": b""}}
-        self.tokenizer, self.last, self.words = memory["tokenizer"], memory["last"], memory["words"]
+            memory |= {"tokenizer": tokenizer, "last": last, "words": KnownWords()}
+        self.tokenizer, self.last, self.memory = memory["tokenizer"], memory["last"], memory
         self.kind = np.dtype(kind)
 
-    def learn(self, words: list[str]) -> None:
+    @property
+    def words(self) -> KnownWords:
+        return self.memory["words"]
+
+    def learn(self) -> None:
+        """Fill the places of new words; letters with marks after them are put together from both."""
+        words, new = self.words, self.words.new
+        marked = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
+        parts = (new.keys() - marked.keys()).union(*marked.values())
+        parts = [w for w in parts if not isinstance(words.get(w), bytes)]
+        self.learn_letters([w for w in parts if w.isalpha()])
+        self.learn_singly([w for w in parts if not w.isalpha()])
+        for w, (stem, marks) in marked.items():
+            words[w] = words[stem] + words[marks]
+        for w, place in new.items():
+            place[:] = words[w]
+        new.clear()
+
+    def learn_letters(self, letters: list[str]) -> None:
         """Words of letters only are one part each: many are encoded at once and told apart by their last ids."""
-        letters = [w for w in words if w.isalpha()]
         for at in range(0, len(letters), 1000):
             some = letters[at:at + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.kind)
@@ -64,7 +93,6 @@ class WordEncoder:
             for w, end in zip(some, ends, strict=True):
                 self.words[w] = raw[start:end]
                 start = end
-        self.learn_singly([w for w in words if not w.isalpha()])
 
     def learn_singly(self, words: list[str]) -> None:
         for w, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
@@ -72,15 +100,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.words[""] = b""
-        # Lower case differs by context only beyond these characters; special tokens are told by their case.
-        parts = [(ENDING.sub(r" \1", t.lower()) if "<|" not in t and (t.isascii() or max(t) < "\u0100") else t)
-                 .replace("\n", " ").split(" ") for t in texts]
-        if new := list(set().union(*parts) - self.words.keys()):
-            self.learn(new)
+            self.memory["words"] = KnownWords()
+        ids_of = self.words.__getitem__
+        found = [list(map(ids_of, in_lower_case(t).replace("\n", " ").split(" "))) for t in texts]
+        if self.words.new:
+            self.learn()
         end = np.array([end_id], self.kind).tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) + end for words in parts]
+        return [b"".join(ids) + end for ids in found]
+
+
+def in_lower_case(text: str) -> str:
+    """The text in lower case where that is the same for each word by itself, else as it is.
+
+    Lower case differs by context only beyond Latin-1; special tokens are told by their case.
+    """
+    if "<|" in text:
+        return text
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
 
 
 def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id") -> tuple[DataFrame, np.ndarray, int, int]:
@@ -95,18 +135,17 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "
     memory = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, holding, docs, tokens = WordEncoder(memory.value, kind), np.zeros(vocabulary, np.int64), 0, 0
+        encoder, docs, tokens = WordEncoder(memory.value, kind), 0, 0
+        holding, last = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
         for b in batches:
             for at in range(0, len(b), 256):
                 part = b.iloc[at:at + 256]
                 ids = [np.frombuffer(x, kind) for x in encoder.encode(part["text"].tolist(), end_id)]
                 for x in ids:
-                    seen = np.zeros(vocabulary, bool) if len(x) > 20_000 else None
-                    if seen is None:
-                        holding[np.unique(x)] += 1
-                    else:
-                        seen[x] = True
-                        holding += seen
+                    place = np.arange(len(x))
+                    last[x] = place
+                    # Each different token counts once, at its last place.
+                    holding[x[last[x] == place]] += 1
                 docs, tokens = docs + len(ids), tokens + sum(map(len, ids))
                 yield pd.DataFrame({"key": part["key"].array, "ids": [x.tobytes() for x in ids], "statistics": False})
         yield pd.DataFrame({"key": pd.array([None], "Int64"), "ids": [np.append(holding, [docs, tokens]).tobytes()], "statistics": True})
