@@ -1,11 +1,13 @@
 """Sharding a corpus into parts of nearly equal bytes by histogram sort.
 
-Documents are ordered by a 16-byte key: a hash of the text, then the
-document's id.  Equal texts are neighbours, and a group of copies larger than a
-shard can still be cut between two ids.  The boundaries are found by counting:
-each round counts exactly, over all partitions, the bytes and rows below a few
-probes per boundary, and narrows each boundary's interval, until every boundary
-is within a tolerance of its target.  Only then do the documents move, once.
+Documents are ordered by a 16-byte key: a hash of the text, then one of the
+document's id (different ids have different hashes).  Equal texts are
+neighbours, and a group of copies larger than a shard can still be cut between
+two ids.  The boundaries are found by counting: each round counts exactly, over
+all partitions, the bytes and rows below a fixed number of probes, dealt to the
+intervals that are still open.  It narrows each boundary's interval until every
+boundary is within a tolerance of its target.  Only then do the documents move,
+once.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def _counts_below(keyed: DataFrame, probes: list[int]) -> tuple[np.ndarray, np.n
 
 
 def find_boundaries(keyed: DataFrame, parts: int, tolerance: float = 0.002,
-                    probes: int = 32) -> tuple[list[int], list[int]]:
+                    probes: int = 20_000) -> tuple[list[int], list[int]]:
     """Keys that cut the rows into ``parts`` ranges of nearly equal bytes, and the rows below each.
 
     A boundary is done when the bytes below it are within ``tolerance`` of a
@@ -61,17 +63,19 @@ def find_boundaries(keyed: DataFrame, parts: int, tolerance: float = 0.002,
     best: list[tuple[float, int, int]] = [(float("inf"), 0, 0)] * len(goals)
     todo = set(range(len(goals)))
     while todo:
-        tried = {i: sorted({low[i] + (high[i] - low[i]) * (j + 1) // (probes + 1) for j in range(probes)} | {high[i]}) for i in todo}
-        asked = sorted(set().union(*tried.values()))
+        # Boundaries inside one group of copies share an interval, so that it gets many probes.
+        intervals = {(low[i], high[i]) for i in todo}
+        each = max(32, probes // len(intervals))
+        asked = sorted({a + (b - a) * j // (each + 1) for a, b in intervals for j in range(1, each + 2)})
         size, rows = _counts_below(keyed, asked)
-        below = {p: (int(s), int(r)) for p, s, r in zip(asked, size, rows, strict=True)}
         for i in list(todo):
-            for p in tried[i]:
-                best[i] = min(best[i], (abs(below[p][0] - goals[i]), p, below[p][1]))
-                if below[p][0] <= goals[i]:
-                    low[i] = max(low[i], p)
-                else:
-                    high[i] = min(high[i], p)
+            above = int(np.searchsorted(size, goals[i], side="right"))
+            for at in {max(above - 1, 0), min(above, len(asked) - 1)}:
+                best[i] = min(best[i], (abs(int(size[at]) - goals[i]), asked[at], int(rows[at])))
+            if above > 0:
+                low[i] = max(low[i], asked[above - 1])
+            if above < len(asked):
+                high[i] = min(high[i], asked[above])
             if best[i][0] <= tolerance * total / parts or high[i] - low[i] <= 1:
                 todo.discard(i)
     found = sorted((p, r) for _, p, r in best)
@@ -87,13 +91,12 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", pieces: i
     ranges of near equal bytes, so no task sorts a whole shard; the exact row
     counts below the boundaries say where each range starts.  Rows with equal
     text and key share one place in the order and stay together; a null key
-    sorts as the smallest id.
+    counts as the smallest id.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + OVERHEAD
     number = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
     as_hex = lambda c: F.lpad(F.hex(c), 16, "0")
-    # Flipping the sign bit makes the order of the bytes that of the numbers.
-    ordered = F.unhex(F.concat(as_hex(F.xxhash64(F.coalesce("text", F.lit("")))), as_hex(number.bitwiseXOR(F.lit(-(2**63))))))
+    ordered = F.unhex(F.concat(as_hex(F.xxhash64(F.coalesce("text", F.lit("")))), as_hex(F.xxhash64(number))))
     keyed = docs.withColumn("shard_key", ordered).withColumn("shard_size", size)
     cuts, rows = find_boundaries(cut_lineage(keyed.select("shard_key", "shard_size")), shards * pieces, tolerance)
     edges = np.array([_as_key(p) for p in cuts], dtype="S16")
