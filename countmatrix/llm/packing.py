@@ -5,9 +5,11 @@ it, and every shorter document, goes into a BM25 inverted index.  A seed then
 opens a window and the unused documents that match it best fill the window, the
 last of them cut to fit; its rest opens the next window.
 
-The index is sharded by stored blocks of documents with a bounded number of
-tokens, so packing needs no shuffle and no task holds more than one block.  Term
-weights come from the whole corpus: one number per vocabulary entry.
+The index is sharded by blocks of documents with a bounded number of tokens, so
+no task holds more than one block.  One shuffle first sorts the corpus by the
+documents' weightiest terms, so that a block holds related documents from
+everywhere.  Term weights come from the whole corpus: one number per vocabulary
+entry.
 """
 
 from __future__ import annotations
@@ -166,6 +168,30 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "
     return table.where("not statistics").select("key", "ids"), found[:-2], int(found[-2]), int(found[-1])
 
 
+def with_topics(table: DataFrame, idf: np.ndarray, holding: np.ndarray, mean_length: float, kind: type, terms: int = 4) -> DataFrame:
+    """Add ``topic``: the weightiest BM25 terms of each document, the most common first.
+
+    Terms are numbered by how many documents hold them, in four bytes each, so
+    documents that share common terms are neighbours in the order of topics.
+    """
+    place = np.empty(len(holding), ">u4")
+    place[np.argsort(-holding, kind="stable")] = np.arange(len(holding))
+    shared = table.sparkSession.sparkContext.broadcast((idf, place))
+
+    def topic(ids: bytes) -> bytes:
+        idf, place = shared.value
+        found, tf = np.unique(np.frombuffer(ids, kind), return_counts=True)
+        length = 0.25 + 0.75 * tf.sum() / mean_length
+        weight = idf[found] * tf / (tf + 1.2 * length)
+        return np.sort(place[found[np.argsort(-weight, kind="stable")[:terms]]]).tobytes()
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b.assign(key=b["key"].astype("Int64"), topic=[topic(x) for x in b["ids"]])
+
+    return table.mapInPandas(add, "key long, ids binary, topic binary")
+
+
 class LexicalIndex:
     """BM25 postings of one block of documents."""
 
@@ -243,7 +269,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     and empty texts are one id long.  Returns a row per piece: key, start (the
     document's ids before it), length, ids (little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset within the sequence.  Only the last window
-    of a stored partition can be part full.  Repeated rows are packed each.
+    of a block can be part full.  Repeated rows are packed each.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
@@ -251,6 +277,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     idf = np.log1p((n_docs - holding + 0.5) / (holding + 0.5))
     mean_length = max(1.0, n_tokens / max(1, n_docs))
     kind = np.uint16 if len(holding) <= 65536 else np.uint32
+    # The hash splits large groups of documents with one topic.
+    order = ["topic", F.xxhash64("key"), "key"]
+    related = with_topics(table, idf, holding, mean_length, kind).repartitionByRange(
+        max(1, -(-n_tokens // block_tokens)), *order).sortWithinPartitions(*order).select("key", "ids")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
         keys, ids, held = [], [], 0
@@ -277,7 +307,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
                     "doc_tokens": [len(ids[i]) for i in d], "sequence_id": sequence + number, "offset": offset})
             sequence += max(p[3] for p in pieces) + 1
 
-    return table.mapInPandas(pack, PIECES).withColumnRenamed("key", key)
+    return related.mapInPandas(pack, PIECES).withColumnRenamed("key", key)
 
 
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:

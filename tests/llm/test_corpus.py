@@ -120,6 +120,18 @@ def test_neighbours_share_a_window():
     assert {d for d, _, _, number, _ in pieces if number == 0} == {0, 9, 10, 11}
 
 
+def test_related_documents_meet_from_all_partitions(spark):
+    themes = ["apple pear plum cherry", "river lake sea ocean", "stone sand clay rock", "cloud rain snow wind"]
+    table = spark.createDataFrame([(i, f"{themes[i % 4]} " * 5) for i in range(64)], "doc_id long, text string")
+    pieces = packing.pack_documents(table.repartitionByRange(8, "doc_id"), tokenizer_path(), window=64, block_tokens=400).collect()
+    windows: dict = {}
+    for p in pieces:
+        windows.setdefault(p["sequence_id"], []).append(p["doc_id"])
+    assert len({s >> 36 for s in windows}) > 1
+    assert sum(max(Counter(d % 4 for d in w).values()) for w in windows.values()) > 0.85 * len(pieces)
+    assert sum(len({d // 8 for d in w}) > 1 for w in windows.values()) > 0.8 * len(windows)
+
+
 def brute_groups(rows: list[tuple]) -> dict:
     sets, least = [], {}
     for key, text, *_ in rows:
