@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countmatrix.llm.common import cut_lineage
 from countmatrix.sources.tables import read_table
 
 PART = r"A-Za-z0-9+/_.@\-"
@@ -76,6 +77,15 @@ def label_by_format() -> Column:
     return F.when(v.rlike(KNOWN_SECRET), 1).when(v.rlike(KNOWN_HARMLESS), 0).when(F.col("before").rlike(ASSIGNED), 1).cast("double")
 
 
+def draw_findings(known: DataFrame, most: int) -> DataFrame:
+    """Label and features of at most ``most`` labelled findings, each with the same chance.
+
+    The hash takes in all columns, so findings that only look alike are drawn apart.
+    """
+    drawn = known.where("real is not null").orderBy(F.xxhash64(*known.columns)).limit(most)
+    return drawn.select(F.col("real").cast("double").alias("real"), *FEATURES)
+
+
 def judge_findings(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", sample: int = 20_000,
                    trees: int = 20, depth: int = 6) -> DataFrame:
     """Every candidate with the forest's ``probability`` of being a secret.
@@ -88,8 +98,7 @@ def judge_findings(docs: DataFrame, labelled: DataFrame | None = None, key: str
     dictionary = common_words(docs)
     found = with_features(find_candidates(docs, key), dictionary)
     known = found.withColumn("real", label_by_format()) if labelled is None else with_features(labelled, dictionary)
-    known = known.where("real is not null").select(F.col("real").cast("double").alias("real"), *FEATURES)
-    drawn = known.orderBy(F.xxhash64(*FEATURES)).limit(sample)
+    drawn = cut_lineage(draw_findings(known, sample))
     kinds = [r["real"] for r in drawn.groupBy("real").count().collect()]
     if len(kinds) < 2:
         return found.withColumn("probability", F.lit(max(kinds, default=0.0))).drop(*FEATURES)

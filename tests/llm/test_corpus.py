@@ -303,3 +303,12 @@ def test_secrets_are_found_and_removed(spark, docs, empty):
         assert ("[secret removed]" in clean[key]) == bool(secret) and (secret or clean[key] == text)
     assert secrets.judge_findings(empty).count() == 0
     assert secrets.remove_secrets(docs).count() == docs.count()
+
+
+def test_findings_that_look_alike_are_drawn_apart(spark):
+    # Made-up numbers: all of one kind have equal features.
+    rows = [(i, f"{10**15 + i}", 1, "", "", float(i % 4 == 0)) for i in range(2000)]
+    found = spark.createDataFrame(rows, "doc_id long, value string, start int, before string, after string, real double")
+    found = found.withColumns({name: F.col("real") for name in secrets.FEATURES})
+    drawn = [r["real"] for r in secrets.draw_findings(found, 200).collect()]
+    assert len(drawn) == 200 and 0.15 < np.mean(drawn) < 0.35
