@@ -21,8 +21,8 @@ from countmatrix.llm.common import cut_lineage
 from countmatrix.sources.tables import read_table
 
 PART = r"A-Za-z0-9+/_.@\-"
-# A run of these characters with a digit in it, and base64 padding.
-CANDIDATE = rf"(?<![{PART}])[A-Za-z+/_.@\-]*+[0-9][{PART}]*+={{0,2}}"
+# A run of these characters with a digit in it, and base64 padding; most short ones are passed over at once.
+CANDIDATE = rf"(?<![{PART}])(?=[{PART}=]{{12}})[A-Za-z+/_.@\-]*+[0-9][{PART}]*+={{0,2}}"
 SHORTEST, BESIDE = 12, 32
 CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer)"
 ASSIGNED = CREDENTIAL_WORD + r"[\w-]{0,12}[\"']?\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?$"
@@ -42,12 +42,21 @@ def common_words(docs: DataFrame, most: int = 4000) -> list[str]:
     return [r["word"] for r in top.collect()]
 
 
+def places(pattern: str) -> Column:
+    """(start, value) of every match of ``pattern`` in the text, in order."""
+    found = F.regexp_extract_all("text", F.lit(f"({pattern})"), F.lit(1))
+    gaps = F.transform(F.split("text", pattern, -1), F.length)
+    total = lambda sizes: F.aggregate(sizes, F.lit(1), lambda a, n: a + n)
+    place = lambda s: F.transform(s["found"], lambda v, n: F.struct(
+        (total(F.slice(s["gaps"], 1, n + 1)) + total(F.transform(F.slice(s["found"], 1, n), F.length)) - 1).alias("start"), v.alias("value")))
+    # An array of one row: its lambda variable keeps the text from being searched again for each match.
+    return F.transform(F.array(F.struct(found.alias("found"), gaps.alias("gaps"))), place)[0]
+
+
 def find_candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(key, value, start, before, after): each different candidate of a text once, with its first place."""
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), F.lit(1)))
-    long = F.filter(found, lambda v: F.length(v) >= SHORTEST)
-    rows = docs.select(F.col(key), "text", long.alias("values")).where(F.size("values") > 0)
-    rows = rows.select(key, "text", F.explode("values").alias("value")).withColumn("start", F.expr("instr(text, value)"))
+    """(key, value, start, before, after): every occurrence of every candidate."""
+    long = F.filter(places(CANDIDATE), lambda x: F.length(x["value"]) >= SHORTEST)
+    rows = docs.select(F.col(key), "text", F.explode(long).alias("place")).select(key, "text", "place.value", "place.start")
     first = F.greatest(F.col("start") - BESIDE, F.lit(1))
     return rows.select(key, "value", "start", F.substring("text", first, F.col("start") - first).alias("before"),
                        F.substring("text", F.col("start") + F.length("value"), F.lit(BESIDE)).alias("after"))
@@ -110,7 +119,10 @@ def judge_findings(docs: DataFrame, labelled: DataFrame | None = None, key: str
 
 def remove_secrets(docs: DataFrame, threshold: float = 0.5, mark: str = "[secret removed]", key: str = "doc_id",
                    **options) -> DataFrame:
-    """``docs`` with every secret in the texts replaced by a mark; all rows and columns stay."""
+    """``docs`` with every secret in the texts replaced by a mark; all rows and columns stay.
+
+    A value that is judged a secret at one place is replaced at all places of its text.
+    """
     found = judge_findings(docs, key=key, **options).where(F.col("probability") >= threshold)
     found = found.groupBy(F.col(key).alias("secret_key")).agg(F.collect_set("value").alias("secret_values"))
     # Longer values first, so that none is cut by a shorter one inside it.

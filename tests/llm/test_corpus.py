@@ -312,3 +312,13 @@ def test_findings_that_look_alike_are_drawn_apart(spark):
     found = found.withColumns({name: F.col("real") for name in secrets.FEATURES})
     drawn = [r["real"] for r in secrets.draw_findings(found, 200).collect()]
     assert len(drawn) == 200 and 0.15 < np.mean(drawn) < 0.35
+
+
+def test_every_occurrence_of_a_candidate_is_found(spark):
+    # A made-up password that first stands alone.
+    value = "ab12cd34ef56ab78"
+    text = f"é 12 {value} x1, user@example1.com {value}\npassword = '{value}' {value}"
+    found = secrets.find_candidates(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
+    assert sorted(r["start"] - 1 for r in found if r["value"] == value) == [m.start() for m in re.finditer(value, text)]
+    assert all(text[r["start"] - 1:].startswith(r["value"] + r["after"]) and text[:r["start"] - 1].endswith(r["before"]) for r in found)
+    assert sum(r["before"].endswith("password = '") for r in found) == 1
