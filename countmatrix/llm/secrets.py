@@ -1,6 +1,7 @@
 """Secret scan: candidate strings, and a random forest that removes false alarms.
 
-Strings with digits are candidates.  The forest judges each by its length, the
+Long strings with digits are candidates, and so is whatever is assigned to a name
+like "password".  The forest judges each by its length, the
 transitions between kinds of characters, how much of it is made of dictionary
 words, path and address marks, and the words beside it.  It learns from labelled
 findings.  Where none are given, findings with a well-known format are labelled
@@ -11,6 +12,8 @@ Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +29,14 @@ CANDIDATE = rf"(?<![{PART}])(?=[{PART}=]{{12}})[A-Za-z+/_.@\-]*+[0-9][{PART}]*+=
 SHORTEST, BESIDE = 12, 32
 CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer)"
 ASSIGNED = CREDENTIAL_WORD + r"[\w-]{0,12}[\"']?\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?$"
+# What comes before an assigned value, with its opening quote.  Words such as "passenger" and "author" don't count.
+NAMED = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|auth(?:orization)?|credential|bearer)s?"
+         r"(?![a-z])[\w-]{0,12}[\"']?\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?+")
+# Up to the closing quote, past escaped ones; without quotes, up to white space.
+INSIDE = r"(?<={0})[^{0}\r\n]++(?:(?<=\\){0}[^{0}\r\n]*+){{0,99}}(?={0})"
+GIVEN = NAMED + "(?:" + INSIDE.format('"') + "|" + INSIDE.format("'") + r"|[^\s\"'`]*[^\s\"'`.,;:)\]}>])"
+# Words of a sentence, and code that fetches the value.
+SAID = r"^[A-Za-z'\-]+$|[$(){}<>\[\]]"
 # Published formats: cloud access keys, code-host, chat and payment tokens, web tokens.
 KNOWN_SECRET = (r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|glpat-[0-9A-Za-z_\-]{20,}|xox[abprs]-[0-9A-Za-z\-]{10,}"
                 r"|AIza[0-9A-Za-z_\-]{35}|[sr]k_live_[0-9A-Za-z]{16,}|eyJ[0-9A-Za-z_\-]+\.eyJ[0-9A-Za-z_\-.]+)$")
@@ -56,7 +67,12 @@ def places(pattern: str) -> Column:
 def find_candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """(key, value, start, before, after): every occurrence of every candidate."""
     long = F.filter(places(CANDIDATE), lambda x: F.length(x["value"]) >= SHORTEST)
-    rows = docs.select(F.col(key), "text", F.explode(long).alias("place")).select(key, "text", "place.value", "place.start")
+    name = lambda x: F.length(F.regexp_extract(x["value"], f"^{NAMED}", 0))
+    given = F.transform(places(GIVEN), lambda x: F.struct(
+        (x["start"] + name(x)).alias("start"), F.substring(x["value"], name(x) + 1, F.length(x["value"])).alias("value")))
+    both = F.transform(F.array(F.struct(given.alias("given"), long.alias("long"))), lambda s: F.concat(
+        s["given"], F.filter(s["long"], lambda x: ~F.exists(s["given"], lambda y: x == y))))[0]
+    rows = docs.select(F.col(key), "text", F.explode(both).alias("place")).select(key, "text", "place.value", "place.start")
     first = F.greatest(F.col("start") - BESIDE, F.lit(1))
     return rows.select(key, "value", "start", F.substring("text", first, F.col("start") - first).alias("before"),
                        F.substring("text", F.col("start") + F.length("value"), F.lit(BESIDE)).alias("after"))
@@ -81,9 +97,15 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def label_by_format() -> Column:
-    """1 for published secret formats and assigned credentials, 0 for known harmless forms, else null."""
-    v = F.col("value")
-    return F.when(v.rlike(KNOWN_SECRET), 1).when(v.rlike(KNOWN_HARMLESS), 0).when(F.col("before").rlike(ASSIGNED), 1).cast("double")
+    """1 for published secret formats and assigned credentials, 0 for known harmless forms, else null.
+
+    Of the assigned values, words without quotes are harmless, and numbers in
+    quotes, phrases and code are left to the forest.
+    """
+    v, assigned, quoted = F.col("value"), F.col("before").rlike(ASSIGNED), F.col("before").rlike("[\"']$")
+    unclear = assigned & ((quoted & v.rlike(r"^[0-9]+$|\s")) | (~quoted & v.rlike(SAID)))
+    return F.when(v.rlike(KNOWN_SECRET), 1).when(assigned & ~quoted & v.rlike(r"^[A-Za-z'\-]+$"), 0).when(unclear, None).when(
+        v.rlike(KNOWN_HARMLESS), 0).when(assigned, 1).cast("double")
 
 
 def draw_findings(known: DataFrame, most: int) -> DataFrame:
@@ -127,7 +149,11 @@ def remove_secrets(docs: DataFrame, threshold: float = 0.5, mark: str = "[secret
     found = found.groupBy(F.col(key).alias("secret_key")).agg(F.collect_set("value").alias("secret_values"))
     # Longer values first, so that none is cut by a shorter one inside it.
     ordered = F.array_sort("secret_values", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    # Short values are replaced only where they stand alone, not inside other words.
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), F.regexp_replace(value, r"([^\p{L}\p{N}\s])", r"\\$1"), F.lit(r"(?![\p{L}\p{N}])"))
+    clean = F.aggregate(ordered, F.col("text"), lambda text, value: F.when(
+        F.length(value) >= SHORTEST, F.replace(text, value, F.lit(mark))).otherwise(
+        F.regexp_replace(text, alone(value), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))
     out = docs.join(found, F.col(key).eqNullSafe(F.col("secret_key")), "left")
     out = out.withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:

@@ -322,3 +322,14 @@ def test_every_occurrence_of_a_candidate_is_found(spark):
     assert sorted(r["start"] - 1 for r in found if r["value"] == value) == [m.start() for m in re.finditer(value, text)]
     assert all(text[r["start"] - 1:].startswith(r["value"] + r["after"]) and text[:r["start"] - 1].endswith(r["before"]) for r in found)
     assert sum(r["before"].endswith("password = '") for r in found) == 1
+
+
+def test_assigned_passwords_are_found_whatever_they_look_like(spark):
+    # Made-up passwords and texts.
+    given = ["hunter2", "correct-horse-battery", "S3cure!Pass#2024", "a\\\\b$1(x", 'q\\"uote7']
+    rows = [(i, f'Then password = "{given[i % 5]}" was set for hunter2000.', 1) for i in range(50)]
+    rows += [(100 + i, f"Author: John. Password: required, by user{i}@mail{i}.example.com or 4{i:015d}.", 0) for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, real int")
+    clean = {r["doc_id"]: r["text"] for r in secrets.remove_secrets(table).collect()}
+    for key, text, real in rows:
+        assert clean[key] == ('Then password = "[secret removed]" was set for hunter2000.' if real else text)
