@@ -4,8 +4,11 @@ A streaming parser turns a page into lines, one per block of text, each with the
 number of tags that it took.  The ratio of text to tags is smoothed over
 neighbouring lines; the lines above a threshold set by the page's own spread are
 content, and with them whatever else stands in the same containers.  Elements
-that are never article text (menus, forms, scripts and so on) are left out while
-parsing, by tag or by the words of their class and id.
+that are never article text (menus, forms, scripts and so on) are left out, by tag
+or by the words of their class and id.  Those words don't count for a wrapper with
+more than half of the page's text, which may be named after what it has beside the
+article.  If its name has no other words, it must also hold the page's heading, its
+main element or all of its text: an advertisement can be longer than the article.
 """
 
 from __future__ import annotations
@@ -36,18 +39,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 
 class Lines(HTMLParser):
-    """Collects lines as [text parts, tags, link characters, containers]."""
+    """Collects lines as [text parts, tags, containers]; a part is (text, in a link, innermost named element)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        # Elements named as other than the article: the one around each, its text's size, and those now open.
+        self.around, self.held, self.named = [0], [0], [0]
+        # Whether each may be a wrapper of the article.
+        self.wraps = [True]
         self.holders: list[int] = [0]
         self.lines: list[list] = []
         self.skipped = self.links = self.count = 0
         self.fresh()
 
     def fresh(self) -> None:
-        self.line = [[], 0, 0, tuple(self.holders)]
+        self.line = [[], 0, tuple(self.holders)]
         self.lines.append(self.line)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -60,11 +67,20 @@ class Lines(HTMLParser):
             return
         if tag == "p" or tag == "li":
             self.close_sibling(tag)
-        skip = tag in LEFT_OUT or (tag == "header" and not any(t == "article" for t, _ in self.open))
+        skip = tag in LEFT_OUT or (tag == "header" and not any(t == "article" for t, *_ in self.open))
+        other = False
         if not skip and tag not in ("html", "body", "article", "main"):
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            skip = bool(named) and not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", named))
-        self.open.append((tag, skip))
+            words = set(re.findall("[a-z]+", named))
+            other = not OTHER_PARTS.isdisjoint(words)
+        if other:
+            self.wraps.append(not words <= OTHER_PARTS)
+            self.around.append(self.named[-1])
+            self.named.append(len(self.held))
+            self.held.append(0)
+        if tag in ("h1", "main"):
+            self.wraps[self.named[-1]] = True
+        self.open.append((tag, skip, other))
         self.skipped += skip
         self.links += tag == "a"
         if tag in HOLDERS:
@@ -84,8 +100,10 @@ class Lines(HTMLParser):
         return None
 
     def end_from(self, at: int) -> None:
-        for tag, skip in self.open[at:]:
+        for tag, skip, other in self.open[at:]:
             self.skipped -= skip
+            if other:
+                self.named.pop()
             self.links -= tag == "a"
             if tag in HOLDERS:
                 self.holders.pop()
@@ -102,8 +120,25 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            self.line[0].append(data)
-            self.line[2] += len(data) if self.links else 0
+            self.line[0].append((data, self.links > 0, self.named[-1]))
+            self.held[self.named[-1]] += len(data.strip())
+
+    def article_lines(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
+        """(text, tags, link characters, containers) of the lines with text, without elements named as something else."""
+        held, wraps, total = self.held.copy(), self.wraps.copy(), sum(self.held)
+        for i in range(len(held) - 1, 0, -1):
+            held[self.around[i]] += held[i]
+            wraps[self.around[i]] |= wraps[i] and 2 * held[i] > total
+        kept = [True]
+        for i in range(1, len(held)):
+            kept.append(kept[self.around[i]] and 2 * held[i] > total and (wraps[i] or held[i] == total))
+        lines = []
+        for parts, tags, where in self.lines:
+            parts = [p for p in parts if kept[p[2]]]
+            text = " ".join("".join(p[0] for p in parts).split())
+            if text:
+                lines.append((text, tags, sum(len(p[0]) for p in parts if p[1]), where))
+        return lines
 
 
 def main_text(html: str | None, width: float = 1.0, spread: float = 0.5) -> str:
@@ -115,8 +150,7 @@ def main_text(html: str | None, width: float = 1.0, spread: float = 0.5) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(p).split()), tags, linked, where) for p, tags, linked, where in parser.lines]
-    lines = [x for x in lines if x[0]]
+    lines = parser.article_lines()
     if not lines:
         return ""
     size = np.array([len(x[0]) for x in lines], float)

@@ -235,6 +235,14 @@ def test_page_text():
     assert html_text.main_text("plain words") == "plain words"
 
 
+def test_page_text_in_a_wrapper_named_after_its_neighbours():
+    want = html_text.main_text(PAGE)
+    for name in ("layout has-sidebar", "no-ads", "widget"):
+        page = PAGE.replace("<main>", f'<div class="{name}"><main>').replace("</main>", '</main><div class="sidebar">Read more</div></div>')
+        assert want and html_text.main_text(page) == want
+    assert html_text.main_text('<div class="ad">Buy this and that, today only.</div><article><h1>Short</h1></article>') == "Short"
+
+
 def test_page_text_keeps_rows(spark):
     table = spark.createDataFrame([(1, None, "x"), (2, "<p>Some text</p>", "y")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"] for r in html_text.extract_main_text(table).collect()} == {1: "", 2: "Some text"}
