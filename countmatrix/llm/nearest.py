@@ -8,7 +8,9 @@ and merges the same way.
 
 Vectors that are null or hold null or non-finite components take no part.
 Vectors of different lengths are never compared.  Rows that repeat an id count
-as separate candidates, and a query never finds a row with its own id.
+as separate candidates, and a query never finds a row with its own id.  A query id
+is asked once: of its different vectors, the shortest counts, and of those with
+equal length the first in the order of their components.
 """
 
 from __future__ import annotations
@@ -53,7 +55,8 @@ def _search_grid(vectors: DataFrame, is_query: Column, search: Callable, k: int,
     side = lambda count, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(count))
     all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
     data = vectors.withColumn("shard", side(shards, 1)).withColumn("tile", all_of(tiles))
-    asked = vectors.where(is_query).withColumn("tile", side(tiles, 2)).withColumn("shard", all_of(shards))
+    once = vectors.where(is_query).groupBy("vec_id").agg(F.min(F.struct("dims", "v")).alias("least")).select("vec_id", "least.*")
+    asked = once.withColumn("tile", side(tiles, 2)).withColumn("shard", all_of(shards))
     # Both sides come from one table; new column identities keep them apart in the cogroup.
     asked = asked.select(*[F.col(c).alias(c) for c in asked.columns])
     cell = ("dims", "shard", "tile")

@@ -220,6 +220,18 @@ def test_forest_with_one_common_vector(spark):
     assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(0, 1.0), (1, 1.0), (2, 1.0)]
 
 
+def test_a_repeated_query_is_asked_once(spark):
+    x, _ = vectors(spark)
+    rows = [(i, r.tolist()) for i, r in enumerate(x)]
+    schema = "vec_id long, embedding array<double>"
+    single = nearest.usable_vectors(spark.createDataFrame(rows, schema), drop_zero=True)
+    again = [(20, rows[20][1]), (20, [v + 100.0 for v in rows[20][1]])]
+    repeated = nearest.usable_vectors(spark.createDataFrame([*again, *rows], schema), drop_zero=True)
+    for search in (nearest.exact_top_k, nearest.forest_neighbours):
+        want, got = ({tuple(r) for r in search(t, F.col("vec_id") == 20, 5).collect()} for t in (single, repeated))
+        assert len(want) == 5 and got == want
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site name</header>
 <nav><ul><li><a href=x>Home</a></ul></nav><div class="cookie-notice">We use cookies</div><main><article><h1>Head &amp; line</h1>
 <p>First   paragraph with <b>enough
