@@ -24,6 +24,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, seed: int, key: str = "doc_id") -> DataFrame:
+    """(key, text, label) of at most ``most`` documents with a label, drawn by a hash of the key.
+
+    Keys are drawn before any text is read, so the draw moves no texts.  Of rows
+    that share a key, the smallest text and the smallest label count.
+    """
+    known = labels.where("label is not null").groupBy(key).agg(F.min("label").alias("label"))
+    drawn = known.join(docs.select(key), key, "left_semi").orderBy(F.xxhash64(F.lit(seed), key), key).limit(most)
+    return docs.select(key, "text").join(F.broadcast(drawn), key).groupBy(key).agg(
+        F.min("text").alias("text"), F.min("label").alias("label"))
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until no column in ``taken`` has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countmatrix.llm.common import labelled_sample, text_crc32
 from countmatrix.sources.tables import read_table
 
 PASSAGE = 800
@@ -107,10 +108,10 @@ class AttentionModel:
                 self.p[k] -= rate * m[k][0] / (1 - 0.9**step) / (np.sqrt(m[k][1] / (1 - 0.999**step)) + 1e-8)
 
 
-def fit_quality(labelled: DataFrame, sample: int = 6000, hidden: int = 24, gates: int = 12) -> AttentionModel | None:
-    """Learn from (doc_id, text, label); None without labelled rows.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, hidden: int = 24, gates: int = 12) -> AttentionModel | None:
+    """Learn from documents (doc_id, text) and labels (doc_id, label); None without labelled documents.
 
-    Uses at most ``sample`` rows, drawn by a hash of doc_id; their whole texts count.
+    Uses at most ``sample`` documents, drawn by a hash of doc_id; their whole texts count.
     """
     classes = character_classes()
 
@@ -118,7 +119,7 @@ def fit_quality(labelled: DataFrame, sample: int = 6000, hidden: int = 24, gates
         for b in batches:
             yield pd.DataFrame({"label": b["label"], "x": [passage_features(t, classes).tobytes() for t in b["text"]]})
 
-    drawn = labelled.where("label is not null").orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(sample)
+    drawn = labelled_sample(docs, labels, sample, seed=3)
     rows = drawn.select("text", F.col("label").cast("int").alias("label")).mapInPandas(encode, "label int, x binary").collect()
     if not rows:
         return None
@@ -133,7 +134,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, into: str = "sc
     """Add the probability that a document is good, from its whole text alone.
 
     Null and empty texts are scored as one empty passage.  Without a model every
-    score is 0.5.
+    score is 0.5.  A column that already has the name ``into`` is replaced.
     """
     classes = character_classes()
 
@@ -150,14 +151,14 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, into: str = "sc
 
 
 def held_out(key: Column) -> Column:
-    """True for the fifth of the documents that no model learns from."""
-    return F.crc32(key.cast("string").cast("binary")) % 5 == 0
+    """True for the fifth of the documents that no model learns from; a null key counts as an empty text."""
+    return text_crc32(key.cast("string")) % 5 == 0
 
 
 def learned_quality(spark: SparkSession, folder: str) -> AttentionModel | None:
     """A model of the quality labels of all documents but the held-out fifth."""
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(read_table(spark, folder, "documents"), labels)
 
 
 def score_quality_job(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

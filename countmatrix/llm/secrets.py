@@ -1,6 +1,6 @@
 """Secret scan: candidate strings, and a random forest that removes false alarms.
 
-Long strings with digits are candidates, and so is whatever is assigned to a name
+Long strings with digits or mixed case are candidates, and so is whatever is assigned to a name
 like "password".  The forest judges each by its length, the
 transitions between kinds of characters, how much of it is made of dictionary
 words, path and address marks, and the words beside it.  It learns from labelled
@@ -20,20 +20,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countmatrix.llm.common import cut_lineage
+from countmatrix.llm.common import cut_lineage, free_name, stored
 from countmatrix.sources.tables import read_table
 
 PART = r"A-Za-z0-9+/_.@\-"
-# A run of these characters with a digit in it, and base64 padding; most short ones are passed over at once.
-CANDIDATE = rf"(?<![{PART}])(?=[{PART}=]{{12}})[A-Za-z+/_.@\-]*+[0-9][{PART}]*+={{0,2}}"
+# How published secret formats start.
+PREFIX = "AKIA|ASIA|gh[pousr]_|glpat-|xox[abprs]-|AIza|[sr]k_live_|eyJ"
+# A run of these characters, and base64 padding.  It holds a digit, goes from lower to upper case three times, is a long
+# run of upper case or starts like a published format; most short ones are passed over at once.
+CANDIDATE = (rf"(?<![{PART}])(?=[{PART}=]{{12}})(?:[A-Za-z+/_.@\-]*+[0-9]|(?:[A-Z+/_.@\-]*+[a-z+/_.@\-]++(?=[A-Z])){{3}}"
+             rf"|[A-Z]{{16}}|{PREFIX})[{PART}]*+={{0,2}}")
 SHORTEST, BESIDE = 12, 32
 CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer)"
-ASSIGNED = CREDENTIAL_WORD + r"[\w-]{0,12}[\"']?\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?$"
+ASSIGNED = CREDENTIAL_WORD + r"[\w-]*+[\"']?\s*+[:=]{1,2}>?\s*+[\"']?$"
 # What comes before an assigned value, with its opening quote.  Words such as "passenger" and "author" don't count.
 NAMED = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|auth(?:orization)?|credential|bearer)s?"
-         r"(?![a-z])[\w-]{0,12}[\"']?\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?+")
+         r"(?![a-z])[\w-]*+[\"']?\s*+[:=]{1,2}>?\s*+[\"']?+")
 # Up to the closing quote, past escaped ones; without quotes, up to white space.
-INSIDE = r"(?<={0})[^{0}\r\n]++(?:(?<=\\){0}[^{0}\r\n]*+){{0,99}}(?={0})"
+INSIDE = r"(?<={0})[^{0}\r\n]++(?:(?<=\\){0}[^{0}\r\n]*+)*+(?={0})"
 GIVEN = NAMED + "(?:" + INSIDE.format('"') + "|" + INSIDE.format("'") + r"|[^\s\"'`]*[^\s\"'`.,;:)\]}>])"
 # Words of a sentence, and code that fetches the value.
 SAID = r"^[A-Za-z'\-]+$|[$(){}<>\[\]]"
@@ -65,15 +69,21 @@ def places(pattern: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(key, value, start, before, after): every occurrence of every candidate."""
-    long = F.filter(places(CANDIDATE), lambda x: F.length(x["value"]) >= SHORTEST)
+    """(key, value, start, before, after): every occurrence of every candidate.
+
+    ``before`` and ``after`` are the neighbouring characters; ``before`` reaches
+    back to the name that a value is assigned to, however long.
+    """
+    reach = lambda x, n: F.struct(x["start"].alias("start"), x["value"].alias("value"), n.alias("reach"))
+    long = F.transform(F.filter(places(CANDIDATE), lambda x: F.length(x["value"]) >= SHORTEST), lambda x: reach(x, F.lit(BESIDE)))
     name = lambda x: F.length(F.regexp_extract(x["value"], f"^{NAMED}", 0))
     given = F.transform(places(GIVEN), lambda x: F.struct(
-        (x["start"] + name(x)).alias("start"), F.substring(x["value"], name(x) + 1, F.length(x["value"])).alias("value")))
+        (x["start"] + name(x)).alias("start"), F.substring(x["value"], name(x) + 1, F.length(x["value"])).alias("value"),
+        F.greatest(name(x), F.lit(BESIDE)).alias("reach")))
     both = F.transform(F.array(F.struct(given.alias("given"), long.alias("long"))), lambda s: F.concat(
-        s["given"], F.filter(s["long"], lambda x: ~F.exists(s["given"], lambda y: x == y))))[0]
-    rows = docs.select(F.col(key), "text", F.explode(both).alias("place")).select(key, "text", "place.value", "place.start")
-    first = F.greatest(F.col("start") - BESIDE, F.lit(1))
+        s["given"], F.filter(s["long"], lambda x: ~F.exists(s["given"], lambda y: (x["start"] == y["start"]) & (x["value"] == y["value"])))))[0]
+    rows = docs.select(F.col(key), "text", F.explode(both).alias("place")).select(key, "text", "place.value", "place.start", "place.reach")
+    first = F.greatest(F.col("start") - F.col("reach"), F.lit(1))
     return rows.select(key, "value", "start", F.substring("text", first, F.col("start") - first).alias("before"),
                        F.substring("text", F.col("start") + F.length("value"), F.lit(BESIDE)).alias("after"))
 
@@ -127,7 +137,7 @@ def judge_findings(docs: DataFrame, labelled: DataFrame | None = None, key: str
     that kind's probability; without any, 0.  Null and empty texts have no candidates.
     """
     dictionary = common_words(docs)
-    found = with_features(find_candidates(docs, key), dictionary)
+    found = with_features(stored(find_candidates(docs, key), "secret-candidates"), dictionary)
     known = found.withColumn("real", label_by_format()) if labelled is None else with_features(labelled, dictionary)
     drawn = cut_lineage(draw_findings(known, sample))
     kinds = [r["real"] for r in drawn.groupBy("real").count().collect()]
@@ -146,18 +156,19 @@ def remove_secrets(docs: DataFrame, threshold: float = 0.5, mark: str = "[secret
     A value that is judged a secret at one place is replaced at all places of its text.
     """
     found = judge_findings(docs, key=key, **options).where(F.col("probability") >= threshold)
-    found = found.groupBy(F.col(key).alias("secret_key")).agg(F.collect_set("value").alias("secret_values"))
+    owner, values = free_name("secret_key", docs.columns), free_name("secret_values", docs.columns)
+    found = found.groupBy(F.col(key).alias(owner)).agg(F.collect_set("value").alias(values))
     # Longer values first, so that none is cut by a shorter one inside it.
-    ordered = F.array_sort("secret_values", lambda a, b: F.length(b) - F.length(a))
+    ordered = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
     # Short values are replaced only where they stand alone, not inside other words.
     alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), F.regexp_replace(value, r"([^\p{L}\p{N}\s])", r"\\$1"), F.lit(r"(?![\p{L}\p{N}])"))
     clean = F.aggregate(ordered, F.col("text"), lambda text, value: F.when(
         F.length(value) >= SHORTEST, F.replace(text, value, F.lit(mark))).otherwise(
         F.regexp_replace(text, alone(value), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))
-    out = docs.join(found, F.col(key).eqNullSafe(F.col("secret_key")), "left")
-    out = out.withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean))
+    out = docs.join(found, F.col(key).eqNullSafe(F.col(owner)), "left")
+    out = out.withColumn("text", F.when(F.col(values).isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("secret_values").isNull(), F.col("n_chars")).otherwise(
+        out = out.withColumn("n_chars", F.when(F.col(values).isNull(), F.col("n_chars")).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
 

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countmatrix.llm.common import free_name, labelled_sample
 from countmatrix.sources.tables import read_table
 
 WORDS = re.compile(r"\w+")
@@ -48,7 +49,9 @@ def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_
              steps: int = 200, rate: float = 0.1, decay: float = 2e-3) -> Link:
     """Logistic regression on the terms whose presence tells most about the label.
 
-    Terms with a chi-squared statistic below ``least_told`` are taken for chance.
+    Terms with a chi-squared statistic below ``least_told`` are taken for chance,
+    and so are those of few documents: fewer than 12, or than a quarter of the
+    positive ones if that is less.
     """
     yes, no = Counter(), Counter()
     for d, y in zip(docs, label, strict=True):
@@ -58,7 +61,7 @@ def fit_link(docs: list[set[str]], earlier: np.ndarray, label: np.ndarray, most_
         return Link({}, np.zeros(earlier.shape[1]), 8.0 if n_yes else -8.0)
     told = {}
     for t in yes.keys() | no.keys():
-        if yes[t] + no[t] >= 12:
+        if yes[t] + no[t] >= max(2, min(12, n_yes / 4)):
             p, q, both = yes[t] / n_yes, no[t] / n_no, (yes[t] + no[t]) / len(docs)
             told[t] = (p - q) ** 2 * n_yes * n_no / len(docs) / (both * (1 - both) + 1e-9)
     clear = sorted((t for t, x in told.items() if x >= least_told), key=lambda t: (-told[t], t))
@@ -96,18 +99,18 @@ def fit_chain(docs: list[set[str]], labels: np.ndarray, folds: int = 4) -> list[
     return chain
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 8000) -> list[Link]:
-    """Train the chain of CATEGORIES on (doc_id, text, toxic 0/1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[Link]:
+    """Train the chain of CATEGORIES on documents (doc_id, text) and labels (doc_id, toxic 0/1).
 
-    Uses at most ``sample`` rows, drawn by a hash of doc_id; rows without a label are left out.
+    Uses at most ``sample`` labelled documents, drawn by a hash of doc_id.
     """
-    drawn = labelled.where("toxic is not null").orderBy(F.xxhash64(F.lit(9), "doc_id"), "doc_id").limit(sample)
+    drawn = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")), sample, seed=9)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"toxic": b["toxic"], "words": [" ".join(sorted(set(WORDS.findall((t or "").lower())))) for t in b["text"]]})
+            yield pd.DataFrame({"toxic": b["label"], "words": [" ".join(sorted(set(WORDS.findall((t or "").lower())))) for t in b["text"]]})
 
-    rows = drawn.select("text", F.col("toxic").cast("int").alias("toxic")).mapInPandas(split, "toxic int, words string").collect()
+    rows = drawn.select("text", "label").mapInPandas(split, "toxic int, words string").collect()
     # Copies of one text would make its chance words look telling: one of each is enough.
     rows = list({(r["toxic"], *sorted(r["words"].split(" "), key=lambda w: crc32(w.encode()))[:3]): r for r in rows}.values())
     if not rows:
@@ -121,7 +124,8 @@ def score_toxicity(docs: DataFrame, chain: list[Link], categories: tuple[str, ..
     """Add a probability p_<category> for each category, from the whole text.
 
     Every different word counts once.  Null and empty texts have no words and get
-    the low probability of the biases.
+    the low probability of the biases.  Columns of ``docs`` with those names are
+    replaced.
     """
     def probabilities(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[float, ...] | None] = {}
@@ -147,8 +151,9 @@ def score_toxicity(docs: DataFrame, chain: list[Link], categories: tuple[str, ..
 
     kind = ", ".join(f"p_{c} double" for c in categories)
     udf = F.pandas_udf(probabilities, kind)
-    scored = docs.withColumn("toxicity_scores", udf(F.col("text")))
-    return scored.select(*docs.columns, "toxicity_scores.*")
+    into = free_name("toxicity_scores", docs.columns)
+    kept = [c for c in docs.columns if c not in {f"p_{c}" for c in categories}]
+    return docs.withColumn(into, udf(F.col("text"))).select(*kept, f"{into}.*")
 
 
 def severe(docs: list[set[str]], toxic: np.ndarray, share: float = 0.5) -> np.ndarray:
@@ -168,8 +173,8 @@ def severe(docs: list[set[str]], toxic: np.ndarray, share: float = 0.5) -> np.nd
 
 
 def score_toxicity_job(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    """Every document's toxicity: a probability per category, and whether it is toxic at all."""
+    """Every document's toxicity: a probability per category, and whether any category reaches the threshold."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn_toxicity(docs.join(labels, "doc_id")), CATEGORIES)
-    return scored.select("doc_id", *[f"p_{c}" for c in CATEGORIES], (F.col("p_toxic") >= threshold).alias("toxic"))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels), CATEGORIES)
+    return scored.select("doc_id", *[f"p_{c}" for c in CATEGORIES], (F.greatest(*[F.col(f"p_{c}") for c in CATEGORIES]) >= threshold).alias("toxic"))

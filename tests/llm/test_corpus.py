@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from countmatrix.llm.common import labelled_sample
 from countmatrix.llm import html_text, mixing, nearest, overlap, packing, quality, secrets, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, score double"
@@ -272,12 +273,12 @@ def labelled_texts(spark):
 
 def test_quality_of_held_out_documents(spark, empty):
     table = labelled_texts(spark)
-    model = quality.fit_quality(table.where("doc_id % 5 <> 0"))
+    model = quality.fit_quality(table, table.where("doc_id % 5 <> 0").select("doc_id", "label"))
     got = quality.score_quality(table.where("doc_id % 5 = 0"), model).collect()
     assert np.mean([(r["score"] >= 0.5) == bool(r["label"]) for r in got]) > 0.95
     odd = quality.score_quality(spark.createDataFrame([(1, None), (2, ""), (3, "퟿" * 9000)], "doc_id long, text string"), model)
     assert all(0 <= r["score"] <= 1 for r in odd.collect())
-    assert quality.fit_quality(empty.withColumn("label", F.lit(1))) is None
+    assert quality.fit_quality(empty, table.select("doc_id", "label")) is None
     assert quality.score_quality(empty, None).count() == 0
 
 
@@ -297,13 +298,38 @@ def test_attention_gradient():
 
 def test_toxicity_of_held_out_documents(spark):
     table = labelled_texts(spark)
-    chain = toxicity.learn_toxicity(table.where("doc_id % 5 <> 0"))
+    chain = toxicity.learn_toxicity(table, table.where("doc_id % 5 <> 0"))
     got = toxicity.score_toxicity(table.where("doc_id % 5 = 0"), chain, toxicity.CATEGORIES).collect()
     assert np.mean([(r["p_toxic"] >= 0.5) == bool(r["toxic"]) for r in got]) > 0.95
     assert len(chain[1].earlier) == 1
-    odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None, 1.0), (2, "", 1.0), (2, "", 1.0)], "doc_id long, text string, p_toxic double")
+    assert toxicity.score_toxicity(odd, chain, toxicity.CATEGORIES).columns == ["doc_id", "text", "p_toxic", "p_severe_toxic"]
     assert all(r["p_toxic"] < 0.5 for r in toxicity.score_toxicity(odd, chain, toxicity.CATEGORIES).collect())
-    assert len(toxicity.learn_toxicity(table.limit(0))) == 2
+    assert len(toxicity.learn_toxicity(table.limit(0), table)) == 2
+
+
+def test_samples_are_drawn_before_texts_move(spark):
+    table = labelled_texts(spark)
+    odd = spark.createDataFrame([(1, "b", 0, 0), (1, "a", 0, 0), (None, "c", 0, 0)], table.schema)
+    labels = table.select("doc_id", "label").union(table.select("doc_id", "label")).union(spark.createDataFrame([(5, None)], "a long, b int"))
+    drawn = labelled_sample(table.union(odd), labels, 50, seed=3)
+    rows = drawn.collect()
+    assert len(rows) == len({r["doc_id"] for r in rows}) == 50
+    everything = {r["doc_id"]: r["text"] for r in labelled_sample(table.union(odd), labels, 1000, seed=3).collect()}
+    assert len(everything) == 240 and everything[1] == "a"
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    below_the_draw = plan[plan.index("GlobalLimit"):]
+    assert "text#" not in "".join(line for line in below_the_draw.splitlines() if "Project" in line)
+
+
+def test_secrets_of_any_shape_are_candidates(spark):
+    # Made-up credentials: no digit, a long name, aligned assignment, many escaped quotes.
+    texts = ["key AKIA" + "QWERTYUIOPASDFGH end", 'db_password_for_production_and_staging = "opensesame"',
+             "token        =   'lowercaseonly'", 'password = "' + 'a\\"b' * 300 + '"', "use kJhGfDsAqWeRtYuIoP now"]
+    want = ["AKIA" + "QWERTYUIOPASDFGH", "opensesame", "lowercaseonly", 'a\\"b' * 300, "kJhGfDsAqWeRtYuIoP"]
+    found = secrets.find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["value"] for r in found} == dict(enumerate(want))
+    assert "password" in next(r["before"] for r in found if r["doc_id"] == 1)
 
 
 def test_secrets_are_found_and_removed(spark, docs, empty):
