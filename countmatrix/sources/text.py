@@ -56,7 +56,7 @@ def read_delimited_matrix(spark: SparkSession, path: str, delimiter: str = ",")
 
     Rows are numbered by position across the files in name order; zeros are
     dropped.  A line of another width than the first, or a field that is not a
-    finite number >= 0, stops the job with an error naming the line.
+    finite number >= 0, is an error that names the first such line.
     """
     lines = number_lines_across_files(read_lines_in_order(spark, path), [])
     return _parse_matrix(lines.withColumn("_delim", F.lit(delimiter)), [])
@@ -85,20 +85,14 @@ def _parse_matrix(lines: DataFrame, group_cols: list[str]) -> DataFrame:
         F.min_by("_n", "line_no").alias("_width"))
     checked = (lines.join(widths, group_cols) if group_cols else lines.crossJoin(widths)).withColumn(
         "_fields", fields)
-    ragged = F.raise_error(F.concat(F.lit("ragged line "), F.col("line_no").cast("string"), F.lit(" in "),
-                                    F.col("file_path")))
-    exploded = checked.select(
-        *group_cols, "line_no", "file_path",
-        F.when(F.size("_fields") != F.col("_width"), ragged).alias("_check"),
-        F.posexplode("_fields").alias("col_id", "text"),
-    )
-    value = F.trim("text").try_cast("double")
-    counts = value.isNotNull() & ~F.isnan(value) & (value >= 0) & (value < float("inf"))
-    bad = F.raise_error(F.concat(F.lit("not a count: '"), F.col("text"), F.lit("' on line "),
-                                 F.col("line_no").cast("string"), F.lit(" of "), F.col("file_path")))
-    parsed = exploded.select(
-        *group_cols, F.col("line_no").alias("row_id"), F.col("col_id").cast("bigint").alias("col_id"),
-        F.coalesce(F.col("_check").cast("double"), F.when(~counts, bad.cast("double")).otherwise(value))
-        .alias("value"),
-    )
-    return parsed.where(F.col("value") != 0)
+    numbers = F.transform("_fields", lambda f: F.trim(f).try_cast("double"))
+    is_count = lambda v: v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v < float("inf"))
+    wrong = F.filter(F.arrays_zip(F.col("_fields").alias("text"), numbers.alias("number")), lambda f: ~is_count(f["number"]))
+    place = F.concat(F.lit("line "), F.col("line_no").cast("string"), F.lit(" of "), F.col("file_path"))
+    fault = F.when(F.size("_fields") != F.col("_width"), F.concat(F.lit("ragged "), place)).when(
+        F.size(wrong) > 0, F.concat(F.lit("not a count: '"), wrong[0]["text"], F.lit("' on "), place))
+    first = checked.agg(F.min_by(fault, F.when(fault.isNotNull(), F.struct(*group_cols, "line_no")))).first()[0]
+    if first:
+        raise ValueError(first)
+    parsed = checked.select(*group_cols, F.col("line_no").alias("row_id"), F.posexplode(numbers).alias("col_id", "value"))
+    return parsed.where(F.col("value") != 0).select(*group_cols, "row_id", F.col("col_id").cast("bigint").alias("col_id"), "value")
