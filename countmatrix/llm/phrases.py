@@ -37,7 +37,7 @@ from countmatrix.sources.tables import read_table
 LONGEST = 5
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 BITS = 1 << 27
-CHUNK, FLUSH = 1_000_000, 4_000_000
+CHUNK, FLUSH, BATCH = 1_000_000, 2_000_000, 100_000
 BLANK, PIECE_END = 1, 2
 KINDS = np.zeros(256, np.uint8)
 KINDS[[32, 9]] = BLANK
@@ -116,6 +116,10 @@ def in_chunks(batches: Iterator[pd.DataFrame], names: dict[np.uint64, str] | Non
         yield read_words(texts, np.array(languages, np.uint64))
 
 
+def in_batches(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (rows.iloc[at:at + BATCH] for at in range(0, len(rows), BATCH))
+
+
 def count_pairs(texts: DataFrame) -> DataFrame:
     """(key, lang, n): occurrences of every word and pair of words, by phrase key.
 
@@ -137,9 +141,9 @@ def count_pairs(texts: DataFrame) -> DataFrame:
             keys += [one, longer(one[on], w.word[on + 1])]
             held += len(one) + len(on)
             if held > FLUSH:
-                yield counted()
+                yield from in_batches(counted())
                 keys, held = [], 0
-        yield counted()
+        yield from in_batches(counted())
         yield pd.DataFrame({"key": np.array(list(totals), np.uint64).view(np.int64), "lang": pd.Series([names[k] for k in totals], dtype=object),
                             "n": list(totals.values())})
 
@@ -190,10 +194,10 @@ def phrase_edges(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 size[alive] += np.uint64(1)
             rows[:, -2], rows[:, -1] = size, key
             parts.append(rows)
-            if sum(map(len, parts)) > FLUSH // 2:
-                yield counted()
+            if sum(map(len, parts)) > FLUSH // 4:
+                yield from in_batches(counted())
                 parts.clear()
-        yield counted()
+        yield from in_batches(counted())
 
     return texts.mapInPandas(walk, f"language long, {', '.join(f'{w} long' for w in WORDS)}, n long")
 
