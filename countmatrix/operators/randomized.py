@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from countmatrix.operators.reduce import solve_grams
+
 log = logging.getLogger(__name__)
 
 _ORTH_SCHEMA = StructType([
@@ -91,12 +93,6 @@ def _transpose_times(entries: DataFrame, cols: DataFrame, q: DataFrame, mean_col
     return t.select("grp", "col", z.alias("z"))
 
 
-def _gram(z: DataFrame) -> DataFrame:
-    """Per group: the l x l Gram matrix Z^T Z as rows (grp, i, row)."""
-    from countmatrix.operators.reduce import grouped_moments
-    return grouped_moments(z.withColumnRenamed("z", "features"), "grp", "features")
-
-
 _RITZ_SCHEMA = StructType([
     StructField("grp", LongType()),
     StructField("component", IntegerType()),
@@ -105,27 +101,17 @@ _RITZ_SCHEMA = StructType([
 ])
 
 
-def _small_eigen(n_rows: int, k: int):
-    """Per group: eig of the l x l Gram Z^T Z -> U / S and eigenvalue estimates."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("i")
-        mat = np.stack(pdf["row"].to_numpy())[:, 2:]
-        values, vectors = np.linalg.eigh((mat + mat.T) / 2)
+def _ritz(z: DataFrame, n_rows: int, k: int) -> DataFrame:
+    """(grp, component, u, eigenvalue) from the l x l Gram matrix Z^T Z: U / S and eigenvalue estimates."""
+    def solve(grp: int, n: int, total: np.ndarray, gram: np.ndarray) -> pd.DataFrame:
+        values, vectors = np.linalg.eigh((gram + gram.T) / 2)
         order = np.argsort(values)[::-1][:k]
         sigma = np.sqrt(np.maximum(values[order], 0.0))
         u = vectors[:, order] / np.where(sigma > 0, sigma, 1.0)
-        return pd.DataFrame({
-            "grp": int(pdf["grp"].iloc[0]), "component": np.arange(1, len(order) + 1, dtype=np.int32),
-            "u": [u[:, c] for c in range(len(order))], "eigenvalue": sigma ** 2 / (n_rows - 1),
-        })
-    return fn
-
+        return pd.DataFrame({"grp": grp, "component": np.arange(1, len(order) + 1, dtype=np.int32),
+                             "u": [u[:, c] for c in range(len(order))], "eigenvalue": sigma**2 / (n_rows - 1)})
 
-def _ritz(z: DataFrame, n_rows: int, k: int) -> DataFrame:
-    """(grp, component, u, eigenvalue) from Z; one small pandas call per group."""
-    from countmatrix.operators.reduce import grouped_moments
-    gram = grouped_moments(z.withColumnRenamed("z", "features"), "grp", "features")
-    return gram.groupBy("grp").applyInPandas(_small_eigen(n_rows, k), _RITZ_SCHEMA)
+    return solve_grams(z, "grp", "col", "z", solve, _RITZ_SCHEMA)
 
 
 def randomized_pca(entries: DataFrame, rows: DataFrame, cols: DataFrame, n_rows: int, k: int,

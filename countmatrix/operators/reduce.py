@@ -3,16 +3,13 @@
 Points carry a dense feature array whose length is the same within a group
 (an experiment).  The work is split in three Spark steps:
 
-1. ``grouped_moments``: every task sorts its rows by group and accumulates,
-   for one group at a time, the count, the feature sums and the Gram matrix
-   X^T X of its rows (numpy, one d x d block in memory).  Partial moments are
-   emitted one Gram row per record and summed across tasks by (group, row)
-   with JVM array arithmetic.  The shuffle carries d x d values per task and
-   group, never the points themselves.
-2. ``grouped_eigen``: one pandas call per group turns the summed moments into
-   the sample covariance and keeps its top eigenvectors.  Its input is the
-   d x d covariance, bounded by the feature count, not by the number of
-   points.
+1. Gram matrices X^T X.  A small group is one block: its points meet in one task,
+   which solves it at once.  The points of a larger group are dealt into
+   parts of several times as many rows as features.  A task streams through a part and adds up
+   its count, feature sums and d x d Gram matrix, so the partial sums are always
+   smaller than the points, whatever the number of tasks.
+2. Eigenvectors of each group's summed Gram matrix, in one pandas call bounded
+   by the feature count, not by the number of points.
 3. ``project``: points are split into blocks of a fixed number of rows and
    each block is multiplied by its group's components in one pandas call
    (a co-grouped join, components replicated per block).
@@ -57,62 +54,71 @@ _SCORE_SCHEMA = StructType([
 ])
 
 
+# A group of at most this many values is solved where its points meet.
+WHOLE_VALUES = 4_000_000
+ROWS_PER_FEATURE = 4
+MOST_PARTS = 256
+
+
 def _partial_moments(batches):
-    """Per task: moments of each group's rows; rows arrive sorted by group.
+    """Moments of each part's points; rows arrive sorted by group and part.
 
-    Only one group's d x d Gram matrix is held at a time.  Each finished
-    group is emitted as d records (grp, i, [n, sum_i, G_i...]).
+    Only one part's d x d Gram matrix is held at a time.  Each finished part is
+    emitted as d records (grp, i, [n, sum_i, G_i...]).
     """
-    out = {"grp": [], "i": [], "row": []}
-    state = {"grp": None}
+    held, n, total, gram = None, 0, None, None
 
-    def flush():
-        d = len(state["total"])
-        for i in range(d):
-            out["grp"].append(state["grp"])
-            out["i"].append(i)
-            out["row"].append(np.concatenate(([float(state["n"]), state["total"][i]], state["gram"][i])))
-        state["grp"] = None
+    def records() -> pd.DataFrame:
+        rows = np.column_stack((np.full(len(total), float(n)), total, gram))
+        return pd.DataFrame({"grp": held[0], "i": np.arange(len(total), dtype=np.int32), "row": list(rows)})
 
     for pdf in batches:
-        if pdf.empty:
-            continue
-        groups = pdf["grp"].to_numpy()
-        feats = pdf["features"].to_numpy()
-        starts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1)]
-        ends = [*starts[1:], len(groups)]
-        for start, end in zip(starts, ends):
-            g = int(groups[start])
-            x = np.stack(feats[start:end]).astype(np.float64)
-            if state["grp"] is not None and g != state["grp"]:
-                flush()
-            if state["grp"] is None:
-                state.update(grp=g, n=0, total=np.zeros(x.shape[1]), gram=np.zeros((x.shape[1], x.shape[1])))
-            state["n"] += x.shape[0]
-            state["total"] += x.sum(axis=0)
-            state["gram"] += x.T @ x
-        if len(out["grp"]) > 4096:
-            yield pd.DataFrame(out)
-            out = {"grp": [], "i": [], "row": []}
-    if state["grp"] is not None:
-        flush()
-    if out["grp"]:
-        yield pd.DataFrame(out)
-
-
-def grouped_moments(points: DataFrame, group_col: str, features_col: str) -> DataFrame:
-    """Summed moments per group: rows (grp, i, row) with row = [n, sum_i, G_i...]."""
-    src = points.select(F.col(group_col).cast("long").alias("grp"), F.col(features_col).alias("features"))
-    partial = src.sortWithinPartitions("grp").mapInPandas(_partial_moments, _PARTIAL_SCHEMA)
-    summed = partial.groupBy("grp", "i").agg(F.collect_list("row").alias("rows")).select(
-        "grp", "i",
-        F.aggregate(
-            "rows",
-            F.transform(F.element_at("rows", 1), lambda x: F.lit(0.0)),
-            lambda acc, r: F.zip_with(acc, r, lambda a, b: a + b),
-        ).alias("row"),
-    )
-    return summed
+        for key, part in pdf.groupby(["grp", "part"], sort=False):
+            x = np.stack(part["features"].to_numpy()).astype(np.float64)
+            if key != held:
+                if held is not None:
+                    yield records()
+                held, n, total, gram = key, 0, np.zeros(x.shape[1]), np.zeros((x.shape[1], x.shape[1]))
+            n += len(x)
+            total += x.sum(axis=0)
+            gram += x.T @ x
+    if held is not None:
+        yield records()
+
+
+def partial_grams(dealt: DataFrame) -> DataFrame:
+    """(grp, i, row): the Gram rows of every part of (grp, part, features)."""
+    return dealt.repartition("grp", "part").sortWithinPartitions("grp", "part").mapInPandas(_partial_moments, _PARTIAL_SCHEMA)
+
+
+def solve_grams(points: DataFrame, group_col: str, id_col: str, features_col: str, solve, schema: StructType,
+                whole_values: int = WHOLE_VALUES) -> DataFrame:
+    """``solve(grp, n, feature sums, Gram matrix)`` for every group, one table of all results."""
+    src = points.select(F.col(group_col).cast("long").alias("grp"), F.col(id_col).cast("long").alias("id"),
+                        F.col(features_col).alias("features"))
+    size = src.groupBy("grp").agg(F.count("*").alias("n"), F.max(F.size("features")).alias("d"))
+    parts = F.greatest(F.lit(1), F.least(F.lit(MOST_PARTS), F.floor(F.col("n") / (ROWS_PER_FEATURE * F.col("d"))))).cast("int")
+    size = size.select("grp", (F.col("n") * F.col("d") <= whole_values).alias("whole"), parts.alias("parts"))
+    sized = src.join(size, "grp")
+
+    def solve_points(pdf: pd.DataFrame) -> pd.DataFrame:
+        # In order of id, so that reruns add up alike.
+        x = np.stack(pdf.sort_values("id")["features"].to_numpy()).astype(np.float64)
+        return solve(int(pdf["grp"].iloc[0]), len(x), x.sum(axis=0), x.T @ x)
+
+    def solve_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = np.stack(pdf.sort_values("i")["row"].to_numpy())
+        return solve(int(pdf["grp"].iloc[0]), int(round(rows[0, 0])), rows[:, 1], rows[:, 2:])
+
+    whole = sized.where("whole").select("grp", "id", "features").groupBy("grp").applyInPandas(solve_points, schema)
+    if size.where("not whole").isEmpty():
+        return whole
+    dealt = sized.where("not whole").select("grp", F.pmod(F.xxhash64("id"), "parts").alias("part"), "features")
+    # At most MOST_PARTS arrays meet in one row.
+    summed = partial_grams(dealt).groupBy("grp", "i").agg(F.collect_list("row").alias("rows")).select(
+        "grp", "i", F.aggregate("rows", F.transform(F.element_at("rows", 1), lambda x: F.lit(0.0)),
+                                lambda acc, r: F.zip_with(acc, r, lambda a, b: a + b)).alias("row"))
+    return whole.union(summed.groupBy("grp").applyInPandas(solve_sums, schema))
 
 
 def _sign_fixed(vectors: np.ndarray) -> np.ndarray:
@@ -123,44 +129,27 @@ def _sign_fixed(vectors: np.ndarray) -> np.ndarray:
     return vectors * signs
 
 
-def covariance_from_moments(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    pdf = pdf.sort_values("i")
-    rows = np.stack(pdf["row"].to_numpy())
-    n = int(round(rows[0, 0]))
-    mean = rows[:, 1] / n
-    gram = rows[:, 2:]
-    cov = (gram - n * np.outer(mean, mean)) / (n - 1)
-    return n, mean, (cov + cov.T) / 2
-
-
-def _eigen_fn(k_max: int, limit_by_points: bool):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        grp = int(pdf["grp"].iloc[0])
-        n, _, cov = covariance_from_moments(pdf)
-        d = cov.shape[0]
-        k = min(k_max, d, n - 1) if limit_by_points else min(k_max, d)
-        if n < 2 or k < 1:
-            return pd.DataFrame({"grp": pd.Series([], dtype="int64"), "component": pd.Series([], dtype="int32"),
-                             "eigenvalue": pd.Series([], dtype="float64"), "loading": pd.Series([], dtype=object)})
-        values, vectors = np.linalg.eigh(cov)
-        order = np.argsort(values)[::-1][:k]
-        vecs = _sign_fixed(vectors[:, order])
-        return pd.DataFrame({
-            "grp": [grp] * k,
-            "component": list(range(1, k + 1)),
-            "eigenvalue": [float(v) for v in values[order]],
-            "loading": [vecs[:, c].tolist() for c in range(k)],
-        })
-    return fn
+def components_frame(grp: int, values: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"grp": np.full(len(values), grp), "component": np.arange(1, len(values) + 1, dtype=np.int32),
+                         "eigenvalue": values.astype(float), "loading": [vectors[:, c] for c in range(len(values))]})
 
 
-def grouped_eigen(moments: DataFrame, k_max: int, limit_by_points: bool = False) -> DataFrame:
+def covariance_components(points: DataFrame, group_col: str, id_col: str, features_col: str, k_max: int,
+                          limit_by_points: bool = False, whole_values: int = WHOLE_VALUES) -> DataFrame:
     """Top components of each group's sample covariance.
 
-    k = min(k_max, d), or also at most n - 1 when ``limit_by_points``.
+    k = min(k_max, d), or also at most n - 1 when ``limit_by_points``; groups of one point have none.
     Output (grp, component (1 = largest), eigenvalue, loading array).
     """
-    return moments.groupBy("grp").applyInPandas(_eigen_fn(k_max, limit_by_points), _COMPONENT_SCHEMA)
+    def solve(grp: int, n: int, total: np.ndarray, gram: np.ndarray) -> pd.DataFrame:
+        k = min(k_max, len(total), n - 1) if limit_by_points else min(k_max, len(total))
+        k = k if n > 1 else 0
+        cov = (gram - np.outer(total, total) / n) / max(n - 1, 1)
+        values, vectors = np.linalg.eigh((cov + cov.T) / 2)
+        order = np.argsort(values)[::-1][:k]
+        return components_frame(grp, values[order], _sign_fixed(vectors[:, order]))
+
+    return solve_grams(points, group_col, id_col, features_col, solve, _COMPONENT_SCHEMA, whole_values)
 
 
 def _project_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -204,37 +193,11 @@ def project(points: DataFrame, components: DataFrame, group_col: str, id_col: st
 def pca(points: DataFrame, group_col: str, id_col: str, features_col: str, k_max: int,
         limit_by_points: bool = False) -> tuple[DataFrame, DataFrame]:
     """Components and uncentered scores of every group's points."""
-    components = grouped_eigen(grouped_moments(points, group_col, features_col), k_max, limit_by_points)
+    components = covariance_components(points, group_col, id_col, features_col, k_max, limit_by_points)
     scores = project(points, components, group_col, id_col, features_col)
     return components, scores
 
 
-def _gram_eigen_fn(k_max: int):
-    """Dual solve: eigenvectors u of the raw Gram K = sum_j c_j c_j^T of the
-    group's columns; emits u / sigma so that projecting a column gives its
-    loading, and sigma^2 / (n_points - 1) as the covariance eigenvalue, with
-    n_points the length of the columns (the size of K)."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("i")
-        rows = np.stack(pdf["row"].to_numpy())
-        n_columns = int(round(rows[0, 0]))
-        gram = rows[:, 2:]
-        gram = (gram + gram.T) / 2
-        n_points = gram.shape[0]
-        k = min(k_max, n_columns)
-        values, vectors = np.linalg.eigh(gram)
-        order = np.argsort(values)[::-1][:k]
-        sigma = np.sqrt(np.maximum(values[order], 0.0))
-        u = vectors[:, order] / np.where(sigma > 0, sigma, 1.0)
-        return pd.DataFrame({
-            "grp": int(pdf["grp"].iloc[0]),
-            "component": np.arange(1, len(order) + 1, dtype=np.int32),
-            "eigenvalue": sigma ** 2 / (n_points - 1),
-            "loading": [u[:, c] for c in range(len(order))],
-        })
-    return fn
-
-
 def dual_components(columns: DataFrame, group_col: str, id_col: str, features_col: str,
                     k_max: int) -> tuple[DataFrame, DataFrame]:
     """Covariance components when a group has more features than points.
@@ -247,8 +210,13 @@ def dual_components(columns: DataFrame, group_col: str, id_col: str, features_co
     component, score=loading), eigenvalues (grp, component, eigenvalue)),
     loadings not yet sign-fixed.
     """
-    moments = grouped_moments(columns, group_col, features_col)
-    comps = moments.groupBy("grp").applyInPandas(_gram_eigen_fn(k_max), _COMPONENT_SCHEMA)
-    comps = comps.checkpoint(eager=True)
+    def solve(grp: int, n_columns: int, total: np.ndarray, gram: np.ndarray) -> pd.DataFrame:
+        # Projecting a column on u / sigma gives its loading.
+        values, vectors = np.linalg.eigh((gram + gram.T) / 2)
+        order = np.argsort(values)[::-1][:min(k_max, n_columns)]
+        sigma = np.sqrt(np.maximum(values[order], 0.0))
+        return components_frame(grp, sigma**2 / (len(gram) - 1), vectors[:, order] / np.where(sigma > 0, sigma, 1.0))
+
+    comps = solve_grams(columns, group_col, id_col, features_col, solve, _COMPONENT_SCHEMA).checkpoint(eager=True)
     loadings = project(columns, comps, group_col, id_col, features_col)
     return loadings, comps.select("grp", "component", "eigenvalue")

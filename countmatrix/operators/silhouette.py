@@ -5,10 +5,11 @@
   sum of squared norms of L.  One grouped aggregate of (n, S, Q) per label
   gives every point's a and b in linear time.
 * Plain Euclidean silhouette needs every pair.  Points are hashed into
-  blocks of a fixed number of rows; each block meets all points of its group
-  in one pandas call that sums distances per (point, label).  Only those sums
-  leave the task, never the pairs.  The work is quadratic in a group's size,
-  which is what the exact value costs; the sampled variant bounds it.
+  blocks of a fixed number of rows, and every pair of blocks meets in one pandas
+  call that sums distances per (point, label).  Only those sums leave the task,
+  never the pairs; they are added up per point, and no task holds more than two
+  blocks.  The work is quadratic in a group's size, which is what the exact
+  value costs; the sampled variant bounds it.
 """
 
 from __future__ import annotations
@@ -67,14 +68,6 @@ def squared_silhouette(points: DataFrame, group_col: str, id_col: str, label_col
     return t.select("grp", "id", "label", width.alias("width"))
 
 
-_WIDTH_SCHEMA = StructType([
-    StructField("grp", LongType()),
-    StructField("id", LongType()),
-    StructField("label", StringType()),
-    StructField("neighbor_label", StringType()),
-    StructField("width", DoubleType()),
-])
-
 _PAIR_SCHEMA = StructType([
     StructField("grp", LongType()),
     StructField("id_a", LongType()),
@@ -83,51 +76,27 @@ _PAIR_SCHEMA = StructType([
 ])
 
 
-def _blocks(pts: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Left side: points by (grp, blk); right side: all points of the group per block."""
-    nb = pts.groupBy("grp").agg(F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias("nb"))
-    left = pts.join(nb, "grp").withColumn("blk", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int"))
-    fresh = pts.select(*[F.col(c).alias(c) for c in pts.columns])
-    right = fresh.join(nb, "grp").withColumn("blk", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-    return left.drop("nb"), right.drop("nb")
-
-
-def _width_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({
-        "grp": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
-        "label": pd.Series([], dtype=object), "neighbor_label": pd.Series([], dtype=object),
-        "width": pd.Series([], dtype="float64"),
-    })
-    if left.empty or right.empty:
-        return empty
-    labels = np.array(sorted(right["label"].unique()), dtype=object)
-    if len(labels) < 2:
-        return empty
-    xl = np.stack(left["x"].to_numpy()).astype(np.float64)
-    xr = np.stack(right["x"].to_numpy()).astype(np.float64)
-    rl = np.searchsorted(labels, right["label"].to_numpy())
-    counts = np.bincount(rl, minlength=len(labels)).astype(np.float64)
-    onehot = np.zeros((len(xr), len(labels)))
-    onehot[np.arange(len(xr)), rl] = 1.0
-    sums = np.zeros((len(xl), len(labels)))
-    for start in range(0, len(xr), 2048):
-        part = xr[start:start + 2048]
-        d = np.sqrt(np.maximum(((xl[:, None, :] - part[None, :, :]) ** 2).sum(axis=2), 0.0))
-        sums += d @ onehot[start:start + 2048]
-    own = np.searchsorted(labels, left["label"].to_numpy())
-    rows = np.arange(len(xl))
-    n_own = counts[own]
-    a = np.where(n_own > 1, sums[rows, own] / np.maximum(n_own - 1, 1), 0.0)
-    means = sums / counts[None, :]
-    means[rows, own] = np.inf
-    nb_idx = np.argmin(means, axis=1)
-    b = means[rows, nb_idx]
-    m = np.maximum(a, b)
-    width = np.where((n_own <= 1) | (m == 0), 0.0, (b - a) / np.where(m == 0, 1.0, m))
-    return pd.DataFrame({
-        "grp": left["grp"].to_numpy(), "id": left["id"].to_numpy(), "label": left["label"].to_numpy(dtype=object),
-        "neighbor_label": labels[nb_idx], "width": width,
-    })
+def _distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sums of distances from every point of one block to each label of the other, and back."""
+    x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+    labels, label = np.unique(pdf["label"].to_numpy(dtype=object), return_inverse=True)
+    own = pdf["own"].to_numpy()
+    low, high = np.flatnonzero(own == pdf["low"].iloc[0]), np.flatnonzero(own == pdf["high"].iloc[0])
+    sums, one_block = np.zeros((len(x), len(labels))), pdf["low"].iloc[0] == pdf["high"].iloc[0]
+    member = np.eye(len(labels))[label]
+    for start in range(0, len(low), 256):
+        part = low[start:start + 256]
+        square = np.zeros((len(part), len(high)))
+        for a, b in zip(x[part].T, x[high].T, strict=True):
+            square += (a[:, None] - b[None, :]) ** 2
+        distance = np.sqrt(square)
+        sums[part] += distance @ member[high]
+        if not one_block:
+            sums[high] += distance.T @ member[part]
+    # Labels that don't occur in the other block add nothing.
+    point, other = np.nonzero(sums > 0)
+    return pd.DataFrame({"grp": pdf["grp"].to_numpy()[point], "id": pdf["id"].to_numpy()[point], "other": labels[other],
+                         "total": sums[point, other]})
 
 
 def euclidean_widths(points: DataFrame, group_col: str, id_col: str, label_col: str, features_col: str,
@@ -139,12 +108,25 @@ def euclidean_widths(points: DataFrame, group_col: str, id_col: str, label_col:
     smallest label).
     """
     pts = _labeled(points, group_col, id_col, label_col, features_col)
-    left, right = _blocks(pts, block_rows)
-    return (
-        left.select("grp", "blk", "id", "label", "x").groupBy("grp", "blk")
-        .cogroup(right.select("grp", "blk", "id", "label", "x").groupBy("grp", "blk"))
-        .applyInPandas(_width_fn, _WIDTH_SCHEMA)
-    )
+    blocks = pts.groupBy("grp").agg(F.ceil(F.count("*") / F.lit(block_rows)).alias("blocks"))
+    own = pts.join(blocks, "grp").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
+    met = own.withColumn("pair", F.explode(pairs)).select("grp", "id", "label", "x", "own", "pair.*")
+    sums = met.groupBy("grp", "low", "high").applyInPandas(_distance_sums, "grp long, id long, other string, total double")
+    totals = sums.groupBy("grp", "id", "other").agg(F.sum("total").alias("total"))
+    sizes = pts.groupBy("grp", "label").agg(F.count("*").alias("n"))
+    # Every point and every label of its group, with a sum of 0 where all distances are.
+    named = sizes.groupBy("grp").agg(F.collect_list(F.struct(F.col("label").alias("other"), "n")).alias("labels")).where(F.size("labels") > 1)
+    grid = pts.select("grp", "id", "label").join(named, "grp").select("grp", "id", "label", F.inline("labels"))
+    total = F.coalesce("total", F.lit(0.0))
+    same = F.col("other") == F.col("label")
+    near = grid.join(totals, ["grp", "id", "other"], "left").groupBy("grp", "id", "label").agg(
+        F.max(F.when(same, F.col("n"))).alias("n"), F.max(F.when(same, total / F.greatest(F.col("n") - 1, F.lit(1)))).alias("a"),
+        F.min(F.when(~same, F.struct((total / F.col("n")).alias("mean"), "other"))).alias("b"))
+    most = F.greatest("a", "b.mean")
+    width = F.when((F.col("n") <= 1) | (most == 0), F.lit(0.0)).otherwise((F.col("b.mean") - F.col("a")) / most)
+    return near.select("grp", "id", "label", F.col("b.other").alias("neighbor_label"), width.alias("width"))
 
 
 def _pair_fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

@@ -40,16 +40,18 @@ def gene_moments(values: DataFrame, cells: DataFrame, genes: DataFrame, min_cell
     count.  Experiments with fewer than ``min_cells`` cells are skipped.
     """
     counts = cells_per_experiment(cells).where(F.col("n_cells") >= min_cells)
-    sums = values.groupBy("experiment_id", "gene_id").agg(
-        F.sum("value").alias("_s"), F.sum(F.col("value") * F.col("value")).alias("_q")
-    )
+    # Centered sums of the stored values, and the distance of their mean from 0: both are 0 for a constant gene.
+    stored = values.groupBy("experiment_id", "gene_id").agg(
+        F.count("*").alias("_n"), F.avg("value").alias("_mean"), F.var_pop("value").alias("_var"),
+        (F.min("value") == F.max("value")).alias("_flat"))
     grid = counts.crossJoin(F.broadcast(genes.select("gene_id")))
-    t = grid.join(sums, ["experiment_id", "gene_id"], "left")
-    c = F.col("n_cells").cast("double")
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    q = F.coalesce(F.col("_q"), F.lit(0.0))
-    variance = F.greatest((q - s * s / c) / (c - 1), F.lit(0.0))
-    return t.select("experiment_id", "gene_id", "n_cells", (s / c).alias("mean"), variance.alias("variance"))
+    t = grid.join(stored, ["experiment_id", "gene_id"], "left")
+    n = F.coalesce("_n", F.lit(0)).cast("double")
+    absent = F.col("n_cells") - n
+    within = F.when(F.col("_flat"), F.lit(0.0)).otherwise(n * F.col("_var"))
+    squares = F.coalesce(within + F.col("_mean") * F.col("_mean") * n * absent / F.col("n_cells"), F.lit(0.0))
+    return t.select("experiment_id", "gene_id", "n_cells", F.coalesce(F.col("_mean") * n / F.col("n_cells"), F.lit(0.0)).alias("mean"),
+                    (squares / (F.col("n_cells") - 1)).alias("variance"))
 
 
 def top_variable_genes(values: DataFrame, cells: DataFrame, genes: DataFrame, n_top: int = N_TOP_GENES) -> DataFrame:

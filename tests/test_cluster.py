@@ -137,8 +137,8 @@ def test_percent_delta_summary(spark, a, b, summary):
 def test_kmeans_tells_whether_it_converged(spark):
     rng = np.random.default_rng(21)
     df = _frame(spark, rng.normal(0, 1, (60, 3)))
-    assert not cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=1).converged
-    fit = cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=60)
+    assert not cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=1, sample=5).converged
+    fit = cluster.kmeans(df, "g", "id", "x", k=3, seed=1, max_iter=60, sample=5)
     assert fit.converged and 1 < fit.iterations < 60
 
 
@@ -150,3 +150,18 @@ def test_rows_that_cannot_be_told_apart_stay_in_the_result(spark):
     assert len(got) == len(rows)
     assert {got[k] for k in got if k[0] < 3} == {(0, 0.0)}
     assert [got[3, i][0] for i in range(6)] == [0, 0, 0, 1, 1, 1] and got[3, 0][1] > 0.8
+
+
+def test_kmeans_settles_whatever_the_blocks(spark):
+    rng = np.random.default_rng(22)
+    x = rng.normal(0, 1, (200, 3)) + 6 * (np.arange(200) % 3)[:, None]
+    fits = [cluster.kmeans(_frame(spark, x), "g", "id", "x", k=3, seed=1, sample=30, block_rows=rows) for rows in (7, 8192)]
+    results = []
+    for fit in fits:
+        own = {r["id"]: r["cluster"] for r in fit.assignments.collect()}
+        members = np.array([own[i] for i in sorted(own)])
+        for r in fit.centers.collect():
+            np.testing.assert_allclose(r["center"], x[members == r["cluster"]].mean(axis=0))
+        assert all(r["settled"] for r in fit.cost.collect())
+        results.append(own)
+    assert results[0] == results[1]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from conftest import matrices_from_dense
+from pyspark.sql import functions as F
 
 from countmatrix.operators import reduce
+from countmatrix.plans import cells
 
 
 def _points(spark, groups: dict[int, np.ndarray], partitions: int = 5):
@@ -122,3 +126,34 @@ def test_randomized_pca_matches_exact_on_a_clear_spectrum(spark):
     for c in range(3):
         vec = np.array([got[(j, c + 1)] for j in range(d)])
         assert abs(abs(vec @ v[:, c]) - 1) < 1e-6
+
+
+@pytest.mark.parametrize("partitions", [8, 256])
+def test_partial_sums_are_smaller_than_the_points(spark, partitions):
+    rng = np.random.default_rng(8)
+    x = rng.normal(3, 1, (900, 6))
+    points = spark.createDataFrame([(i % 3, i, row.tolist()) for i, row in enumerate(x)], "g long, id long, x array<double>").repartition(partitions)
+    sums = []
+
+    def solve(grp, n, total, gram):
+        return pd.DataFrame({"grp": [grp], "n": [n], "gram": [gram.reshape(-1)]})
+
+    for whole in (0, 10**9):
+        got = reduce.solve_grams(points, "g", "id", "x", solve, "grp long, n long, gram array<double>", whole).collect()
+        sums.append({r["grp"]: np.array(r["gram"]) for r in got})
+        assert {r["n"] for r in got} == {300}
+    for g in range(3):
+        own = x[np.arange(900) % 3 == g]
+        np.testing.assert_allclose(sums[0][g], (own.T @ own).reshape(-1))
+        np.testing.assert_allclose(sums[1][g], (own.T @ own).reshape(-1))
+    dealt = points.select(F.col("g").alias("grp"), (F.col("id") % (300 // (6 * reduce.ROWS_PER_FEATURE))).alias("part"), F.col("x").alias("features"))
+    assert reduce.partial_grams(dealt).select(F.sum(F.size("row"))).first()[0] < x.size
+
+
+def test_a_constant_gene_has_no_variance(spark):
+    values = [0.1, 0.7, 1 / 3, 5.123456789]
+    for cells_count in (3, 7, 49):
+        m = matrices_from_dense(spark, np.array([[v] * cells_count for v in values] + [[0.0] * cells_count, [1.5] + [0.0] * (cells_count - 1)]))
+        got = {r["gene_id"]: r["variance"] for r in cells.gene_moments(m.entries, m.cells, m.genes).collect()}
+        assert [got[i] for i in range(1, 6)] == [0.0] * 5
+        assert got[6] == pytest.approx(np.var([1.5] + [0.0] * (cells_count - 1), ddof=1))
