@@ -17,7 +17,7 @@ from countmatrix.operators.matrix import CountMatrices, count_matrices
 from countmatrix.operators.stats import CELL_KEY, cell_statistics
 from countmatrix.session import scratch_path
 from countmatrix.sources import triplets
-from countmatrix.sources.tables import overwriting, read_partitioned, read_tables
+from countmatrix.sources.tables import overwriting, read_partitioned, read_tables, sized_by
 
 ENTRY_KEY = ["experiment_id", "gene_id", "cell_id"]
 
@@ -136,7 +136,7 @@ def pareto_normalize(spark: SparkSession, root: str, out_path: str | None = None
     m = load_matrices(spark, root)
     out = out_path or scratch_path(spark, "pareto_normalized")
     normalized = pareto_normalized(m)
-    overwriting(normalized.sortWithinPartitions("experiment_id")).partitionBy("experiment_id").parquet(out)
+    overwriting(sized_by(normalized)).partitionBy("experiment_id").parquet(out)
     return read_partitioned(spark, out).select("experiment_id", "gene_id", "cell_id", "normalized")
 
 

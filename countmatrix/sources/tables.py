@@ -35,6 +35,15 @@ def overwriting(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def sized_by(df: DataFrame, partition_col: str = "experiment_id") -> DataFrame:
+    """``df`` ready to be written by ``partition_col``, with files whose number follows the data's size.
+
+    Rows of one key come together, small keys share a task, and adaptive execution
+    splits a key that holds too much for one.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def replace_partitions(df: DataFrame, path: str, touched: DataFrame, marker_col: str,
                        partition_col: str = "experiment_id") -> None:
     """Replace the partitions of the ``touched`` keys whole, even when empty.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countmatrix.sources.tables import overwriting
+from countmatrix.sources.tables import overwriting, sized_by
 
 KEY = ["experiment_id", "cell_id", "gene_id"]
 
@@ -140,12 +140,10 @@ def reprocessed_counts(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame
 def write_current_counts(counts: DataFrame, path: str) -> None:
     """Write the whole table, partitioned by experiment.
 
-    Rows are only sorted within their partitions, not shuffled by experiment:
-    one experiment may hold a large share of all rows, and a shuffle on it
-    would funnel that share through one task.  Experiments without current
-    counts vanish from the table.
+    An experiment that holds a large share of all rows is written by several
+    tasks.  Experiments without current counts vanish from the table.
     """
-    overwriting(counts.sortWithinPartitions("experiment_id")).partitionBy("experiment_id").parquet(path)
+    overwriting(sized_by(counts)).partitionBy("experiment_id").parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
