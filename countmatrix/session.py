@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,6 +67,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it from there.
+
+    For tables that a loop builds from their last version: a checkpoint would keep
+    the estimated size of the whole past plan, which each round squares.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the checkpoint folder for tables written by a job."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

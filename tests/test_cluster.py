@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from countmatrix.operators import cluster, evaluate, silhouette
+from countmatrix.plans import wide
 from countmatrix.plans.wide import cluster_rows
 
 
@@ -165,3 +166,13 @@ def test_kmeans_settles_whatever_the_blocks(spark):
         assert all(r["settled"] for r in fit.cost.collect())
         results.append(own)
     assert results[0] == results[1]
+
+
+def test_sketched_rows_cluster_as_exact_ones(spark, monkeypatch):
+    rng = np.random.default_rng(23)
+    rows = [(e, i, (rng.normal(size=30) + 4 * (i % 2)).tolist()) for e in (1, 2) for i in range(25 if e == 1 else 8)]
+    points = spark.createDataFrame(rows, "experiment_id long, row_id long, f array<double>")
+    exact = {(r["experiment_id"], r["row_id"]): r["cluster"] for r in cluster_rows(points, "f").collect()}
+    monkeypatch.setattr(wide._row_components, "__defaults__", (10,))
+    assert {(r["experiment_id"], r["row_id"]): r["cluster"] for r in cluster_rows(points, "f").collect()} == exact
+    assert all(exact[e, i] == i % 2 for e, i, _ in rows)

@@ -8,7 +8,7 @@ import pytest
 from conftest import matrices_from_dense
 from pyspark.sql import functions as F
 
-from countmatrix.operators import reduce
+from countmatrix.operators import reduce, sketched
 from countmatrix.plans import cells
 
 
@@ -157,3 +157,19 @@ def test_a_constant_gene_has_no_variance(spark):
         got = {r["gene_id"]: r["variance"] for r in cells.gene_moments(m.entries, m.cells, m.genes).collect()}
         assert [got[i] for i in range(1, 6)] == [0.0] * 5
         assert got[6] == pytest.approx(np.var([1.5] + [0.0] * (cells_count - 1), ddof=1))
+
+
+def test_sketched_scores_match_numpy(spark, monkeypatch):
+    # Small blocks, so that every product runs over several.
+    monkeypatch.setattr(sketched, "BLOCK", 16)
+    rng = np.random.default_rng(14)
+    strong = rng.normal(size=(70, 4)) @ np.diag([9, 6, 4, 2.5]) @ rng.normal(size=(4, 50))
+    groups = {1: strong + rng.normal(size=(70, 50)) * 0.1 + 2, 2: np.outer(np.arange(40.0), np.arange(1.0, 19))}
+    points = _points(spark, groups).select(F.col("g").alias("grp"), "id", F.col("f").alias("x"))
+    got = {(r["grp"], r["id"], r["component"]): r["score"] for r in sketched.sketched_scores(points, 4, oversample=6, passes=3).collect()}
+    for g, x in groups.items():
+        _, _, want = _numpy_pca(x, 4)
+        found = np.array([[got[g, i, c + 1] for c in range(4)] for i in range(len(x))])
+        rank = 4 if g == 1 else 1
+        np.testing.assert_allclose(found[:, :rank], want[:, :rank], atol=1e-6 * np.abs(want).max())
+        assert np.abs(found[:, rank:]).max(initial=0) < 1e-6 * np.abs(want).max()
