@@ -36,6 +36,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, seed: int, ke
         F.min("text").alias("text"), F.min("label").alias("label"))
 
 
+def key_text(key: str) -> Column:
+    """A whole-number key as text: beside a null, pandas would round large numbers."""
+    return F.col(key).cast("long").cast("string")
+
+
 def free_name(name: str, taken: list[str]) -> str:
     """``name``, lengthened until no column in ``taken`` has it."""
     while name.lower() in {c.lower() for c in taken}:

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countmatrix.llm.common import cut_lineage, stored
+from countmatrix.llm.common import cut_lineage, key_text, stored
 from countmatrix.sources.tables import read_table
 
 SHINGLE = 5
@@ -174,11 +174,12 @@ def measured_sets(docs: DataFrame) -> DataFrame:
                 part = b.iloc[at:at + 1000]
                 sets = shingle_sets(part["text"].tolist())
                 counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-                yield pd.DataFrame({"id": part["id"], "n": [len(s) for s in sets], "node": [set_key(s) if len(s) else 0 for s in sets]})
+                yield pd.DataFrame({"id": part["id"].astype(object), "n": [len(s) for s in sets], "node": [set_key(s) if len(s) else 0 for s in sets]})
         high = np.flatnonzero(counts >= 8 + 4 * counts.mean())
-        yield pd.DataFrame({"id": high, "n": counts[high], "node": pd.array([None] * len(high), "Int64")})
+        yield pd.DataFrame({"id": high.astype(str).astype(object), "n": counts[high], "node": pd.array([None] * len(high), "Int64")})
 
-    return stored(docs.mapInPandas(measure, "id long, n long, node long"), "shingle-sets")
+    sets = docs.select(key_text("id").alias("id"), "text").mapInPandas(measure, "id string, n long, node long")
+    return stored(sets.withColumn("id", F.col("id").cast("long")), "shingle-sets")
 
 
 def meeting_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countmatrix.llm.common import stored
+from countmatrix.llm.common import key_text, stored
 from countmatrix.sources.tables import read_table
 
-PIECES = ("key long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+PIECES = ("key string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 CACHED_WORDS = 900_000
 # ASCII punctuation: after letters, a run of it is a part of its own.
 MARKS = string.punctuation
@@ -149,8 +149,8 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "
                     # Each different token counts once, at its last place.
                     holding[x[last[x] == place]] += 1
                 docs, tokens = docs + len(ids), tokens + sum(map(len, ids))
-                yield pd.DataFrame({"key": part["key"].array, "ids": [x.tobytes() for x in ids], "statistics": False})
-        yield pd.DataFrame({"key": pd.array([None], "Int64"), "ids": [np.append(holding, [docs, tokens]).tobytes()], "statistics": True})
+                yield pd.DataFrame({"key": part["key"].astype(object), "ids": [x.tobytes() for x in ids], "statistics": False})
+        yield pd.DataFrame({"key": [None], "ids": [np.append(holding, [docs, tokens]).tobytes()], "statistics": True})
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(vocabulary + 2, np.int64)
@@ -160,8 +160,8 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, key: str = "
         full = np.flatnonzero(total)
         yield pd.DataFrame({"token": full, "n": total[full]})
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    table = stored(rows.mapInPandas(encode, "key long, ids binary, statistics boolean"), "token-ids")
+    rows = docs.select(key_text(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    table = stored(rows.mapInPandas(encode, "key string, ids binary, statistics boolean"), "token-ids")
     found = np.zeros(vocabulary + 2, np.int64)
     for r in table.where("statistics").select("ids").mapInPandas(totals, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
         found[r["token"]] = r["n"]
@@ -187,9 +187,9 @@ def with_topics(table: DataFrame, idf: np.ndarray, holding: np.ndarray, mean_len
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield b.assign(key=b["key"].astype("Int64"), topic=[topic(x) for x in b["ids"]])
+            yield b.assign(key=b["key"].astype(object), topic=[topic(x) for x in b["ids"]])
 
-    return table.mapInPandas(add, "key long, ids binary, topic binary")
+    return table.mapInPandas(add, "key string, ids binary, topic binary")
 
 
 class LexicalIndex:
@@ -285,7 +285,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
         keys, ids, held = [], [], 0
         for b in batches:
-            for k, x in zip(b["key"].astype("Int64"), b["ids"], strict=True):
+            for k, x in zip(b["key"].astype(object), b["ids"], strict=True):
                 keys.append(k)
                 ids.append(np.frombuffer(x, kind))
                 held += len(ids[-1])
@@ -302,12 +302,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
             for at in range(0, len(pieces), 2000):
                 d, start, length, number, offset = map(np.array, zip(*pieces[at:at + 2000], strict=True))
                 yield pd.DataFrame({
-                    "key": pd.array([keys[i] for i in d], "Int64"), "start": start, "length": length,
+                    "key": pd.Series([keys[i] for i in d], dtype=object), "start": start, "length": length,
                     "ids": [ids[i][s:s + n].astype("<u4").tobytes() for i, s, n in zip(d, start, length, strict=True)],
                     "doc_tokens": [len(ids[i]) for i in d], "sequence_id": sequence + number, "offset": offset})
             sequence += max(p[3] for p in pieces) + 1
 
-    return related.mapInPandas(pack, PIECES).withColumnRenamed("key", key)
+    return related.mapInPandas(pack, PIECES).withColumn("key", F.col("key").cast("long")).withColumnRenamed("key", key)
 
 
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countmatrix.llm.common import cut_lineage, stored
+from countmatrix.llm.common import cut_lineage, key_text, stored
 from countmatrix.llm.overlap import COUNTERS, common_counts, connected, set_key, shingle_sets
 from countmatrix.sources.tables import read_table
 
@@ -65,8 +65,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         high = np.flatnonzero(counts >= 8 + 4 * counts.mean())
         yield pd.DataFrame({"id": high.astype(str).astype(object), "n": counts[high], "node": pd.array([None] * len(high), "Int64"), "sketch": None})
 
-    # Keys pass through as text: a null beside them must not round large ones.
-    rows = docs.select(F.col("id").cast("string").alias("id"), "text").mapInPandas(measure, "id string, n long, node long, sketch binary")
+    rows = docs.select(key_text("id").alias("id"), "text").mapInPandas(measure, "id string, n long, node long, sketch binary")
     return stored(rows.withColumn("id", F.col("id").cast("long")), "sketches")
 
 

@@ -379,3 +379,11 @@ def test_assigned_passwords_are_found_whatever_they_look_like(spark):
     clean = {r["doc_id"]: r["text"] for r in secrets.remove_secrets(table).collect()}
     for key, text, real in rows:
         assert clean[key] == ('Then password = "[secret removed]" was set for hunter2000.' if real else text)
+
+
+def test_large_keys_stay_exact_beside_a_null(spark):
+    # Made-up texts; pandas would round these keys to the same number.
+    keys = [None, 2**60 + 1, 2**60 + 3]
+    table = spark.createDataFrame([(k, f"{i} some words of a text") for i, k in enumerate(keys)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in packing.pack_documents(table, tokenizer_path()).collect()} == set(keys)
+    assert {r["doc_id"] for r in overlap.group_near_copies(table).collect()} == set(keys)
