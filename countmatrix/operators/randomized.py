@@ -25,11 +25,12 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from countmatrix.operators.reduce import solve_grams
+from countmatrix.session import written
 
 log = logging.getLogger(__name__)
 
@@ -139,13 +140,15 @@ def randomized_pca(entries: DataFrame, rows: DataFrame, cols: DataFrame, n_rows:
     ritz = None
     for it in range(max_iter):
         y = _times_block(entries, rows, block, mean_col)
-        q = y.groupBy("grp").applyInPandas(_orthonormalize, _ORTH_SCHEMA).checkpoint(eager=True)
-        z = _transpose_times(entries, cols, q, mean_col).checkpoint(eager=True)
-        ritz = _ritz(z, n_rows, k).checkpoint(eager=True)
+        q = written(y.groupBy("grp").applyInPandas(_orthonormalize, _ORTH_SCHEMA), "panel")
+        z = written(_transpose_times(entries, cols, q, mean_col), "panel")
+        ritz = written(_ritz(z, n_rows, k), "ritz")
         if previous is not None:
-            change = ritz.alias("a").join(previous.alias("b"), ["grp", "component"]).agg(
+            # Components without variance hold only rounding, which never settles.
+            top = ritz.withColumn("least", 1e-6 * F.max("eigenvalue").over(Window.partitionBy("grp")))
+            change = top.alias("a").join(previous.alias("b"), ["grp", "component"]).agg(
                 F.max(F.abs(F.col("a.eigenvalue") - F.col("b.eigenvalue"))
-                      / F.greatest(F.abs(F.col("a.eigenvalue")), F.lit(1e-300))).alias("c")
+                      / F.greatest(F.abs(F.col("a.eigenvalue")), F.col("a.least"), F.lit(1e-300))).alias("c")
             ).first()["c"]
             if change is None or change < tol:
                 log.info("randomized PCA converged after %d iterations", it + 1)
