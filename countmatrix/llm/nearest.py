@@ -94,7 +94,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = 16384,
-                tile_rows: int = 4096) -> DataFrame:
+                tile_rows: int = 16384) -> DataFrame:
     """Each query's k largest inner products over all other rows: query_id, rank, vec_id, score.
 
     Fewer rows than k give shorter lists; ties go to the smaller id.
@@ -113,58 +113,79 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int =
 
 
 class PrefixForest:
-    """Sorted arrays of 64-bit random-hyperplane hashes, one per tree."""
+    """Sorted arrays of 32-bit random-hyperplane hashes, one per tree."""
+
+    BITS = 32
 
     def __init__(self, x: np.ndarray, trees: int, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
-        self.centre = x.mean(0)
-        self.planes = rng.standard_normal((trees, x.shape[1], 64))
+        self.x, self.trees, self.centre = x, trees, x.mean(0)
+        self.planes = rng.standard_normal((trees, x.shape[1], self.BITS))
         hashes = [self.hashes(x, t) for t in range(trees)]
-        self.order = [np.argsort(h, kind="stable") for h in hashes]
-        self.sorted = [h[o] for h, o in zip(hashes, self.order, strict=True)]
-        self.rows = len(x)
+        order = [np.argsort(h, kind="stable").astype(np.int32) for h in hashes]
+        self.sorted = [h[o] for h, o in zip(hashes, order, strict=True)]
+        self.order = np.concatenate(order)
 
     def hashes(self, x: np.ndarray, tree: int) -> np.ndarray:
         bits = (x - self.centre) @ self.planes[tree] > 0
-        return np.packbits(bits, axis=1).view(">u8").ravel().astype(np.uint64)
+        return np.packbits(bits, axis=1).view(">u4").ravel().astype(np.uint64)
+
+    def spans(self, q: np.ndarray) -> np.ndarray:
+        """Where the rows that share a prefix with each query lie: [length, tree, query, (start, end)]."""
+        out = np.empty((self.BITS + 1, self.trees, len(q), 2), np.int64)
+        for t in range(self.trees):
+            code = self.hashes(q, t)
+            for length in range(self.BITS + 1):
+                low_bits = np.uint64((1 << (self.BITS - length)) - 1)
+                out[length, t, :, 0] = np.searchsorted(self.sorted[t], code & ~low_bits, side="left")
+                out[length, t, :, 1] = np.searchsorted(self.sorted[t], code | low_bits, side="right")
+            out[:, t] += t * len(self.x)
+        return out
 
-    def candidates(self, q: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query, the rows that share the longest prefixes with it in some tree.
+    def missed(self, q: np.ndarray, near: np.ndarray, length: int) -> np.ndarray:
+        """The chance that no tree shares ``length`` bits between ``q`` and a row as close as each of ``near``."""
+        a, b = self.x[near] - self.centre, q - self.centre
+        cosine = a @ b / np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b), np.finfo(float).tiny)
+        same_bit = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+        return (1 - same_bit ** length) ** self.trees
+
+    def nearest(self, q: np.ndarray, k: int, miss: float) -> list[np.ndarray]:
+        """For each query, the rows found to be no farther than its k-th nearest.
 
         Every tree descends to the query's longest match.  All trees then ascend
-        together, one bit at a time, until they hold ``wanted`` rows.
+        together, one bit at a time, and the rows that they reach are measured.
+        The ascent ends when rows as close as the best k would have been missed
+        with a mean chance of at most ``miss``; at the root every row is measured.
         """
-        codes = [self.hashes(q, t) for t in range(len(self.order))]
-        spans = np.empty((65, len(codes), len(q), 2), np.int64)
-        for length in range(65):
-            low_bits = np.uint64((1 << (64 - length)) - 1)
-            for t, c in enumerate(codes):
-                spans[length, t, :, 0] = np.searchsorted(self.sorted[t], c & ~low_bits, side="left")
-                spans[length, t, :, 1] = np.searchsorted(self.sorted[t], c | low_bits, side="right")
+        rows, spans, out = len(self.x), self.spans(q), []
+        k = min(k, rows)
         held = (spans[..., 1] - spans[..., 0]).sum(1)
-        out = []
-        for i in range(len(q)):
-            length = int(np.flatnonzero(held[:, i] >= min(wanted, self.rows))[-1])
-            seen = np.zeros(self.rows, bool)
-            while True:
-                for t, order in enumerate(self.order):
-                    seen[order[spans[length, t, i, 0]:spans[length, t, i, 1]]] = True
-                found = np.flatnonzero(seen)
-                if len(found) >= min(wanted, self.rows) or length == 0:
+        for i, one in enumerate(q):
+            distance = np.full(rows, np.inf)
+            for length in range(int(np.flatnonzero(held[:, i] >= k)[-1]), -1, -1):
+                start, end = spans[length, :, i].T
+                size = end - start
+                places = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+                reached = np.zeros(rows, bool)
+                reached[self.order[places]] = True
+                new = np.flatnonzero(reached & np.isinf(distance))
+                distance[new] = np.sqrt(((self.x[new] - one) ** 2).sum(1))
+                best = np.argpartition(distance, k - 1)[:k]
+                if np.isfinite(distance[best]).all() and self.missed(one, best, length).mean() <= miss:
                     break
-                length -= 1
-            out.append(found)
+            out.append(np.flatnonzero(distance <= distance[best].max()))
         return out
 
 
-def forest_neighbours(vectors: DataFrame, is_query: Column, k: int, trees: int = 64, visit: float = 0.4,
-                      shard_rows: int = 8192, tile_rows: int = 4096) -> DataFrame:
+def forest_neighbours(vectors: DataFrame, is_query: Column, k: int, trees: int = 256, miss: float = 0.01,
+                      shard_rows: int = 16384, tile_rows: int = 32768) -> DataFrame:
     """Each query's k nearest rows found by Euclidean distance: query_id, rank, vec_id, score.
 
-    Every row is indexed.  A query measures at least a share ``visit`` of each
-    shard's distinct vectors, those with the longest common hash prefixes.
-    Equal vectors are indexed once and found together, so a vector that fills a
-    large part of the table can't crowd out others.
+    Every row is indexed.  ``miss`` is the accepted mean chance of missing one of
+    a query's nearest rows in a shard.  How many rows are measured for it follows
+    from the data: few where neighbours are close, many where all rows are about
+    equally far.  Equal vectors are indexed once and found together, so a vector
+    that fills a large part of the table can't crowd out others.
     """
     def look_up(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
         own = np.ascontiguousarray(x + 0.0).view(f"V{x.shape[1] * 8}").ravel()
@@ -173,10 +194,9 @@ def forest_neighbours(vectors: DataFrame, is_query: Column, k: int, trees: int =
         ends = np.cumsum(np.bincount(group))
         forest = PrefixForest(x[first], trees)
         out = []
-        for at in range(0, len(q), 512):
-            for i, near in enumerate(forest.candidates(q[at:at + 512], max(k + 1, int(visit * len(first)))), at):
-                d = np.sqrt(((x[first[near]] - q[i]) ** 2).sum(1))
-                picked = near[d <= np.partition(d, k)[k]] if len(d) > k + 1 else near
+        for at in range(0, len(q), 256):
+            # One more than k, because the query's own row is among them.
+            for i, picked in enumerate(forest.nearest(q[at:at + 256], k + 1, miss), at):
                 rows = np.sort(np.concatenate([members[(ends[g - 1] if g else 0):ends[g]][:k + 1] for g in picked]))
                 rows = rows[ids[rows] != q_ids[i]]
                 d = np.sqrt(((x[rows] - q[i]) ** 2).sum(1))

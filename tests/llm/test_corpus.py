@@ -215,6 +215,24 @@ def test_forest_finds_most_neighbours_and_exact_distances(spark):
     assert hits >= 0.9 * 10 * len(range(0, len(x), 50))
 
 
+def test_forest_recall_on_delivered_vectors(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+    rows = nearest.usable_vectors(table, drop_zero=True).select("vec_id", "v").toPandas()
+    ids, x = rows["vec_id"].to_numpy(), np.stack(rows["v"])
+    found = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_vectors_job(spark, f"{data_dir}/sf0.1").collect()}
+    want = set()
+    for q in np.flatnonzero(ids % 100 == 0):
+        d = np.where(ids == ids[q], np.inf, ((x - x[q]) ** 2).sum(1))
+        want |= {(ids[q], ids[i]) for i in np.argsort(d)[:10]}
+    assert len(want & found) >= 0.9 * len(want)
+
+
+def test_vector_searches_of_an_empty_table(spark):
+    empty_table = nearest.usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), drop_zero=True)
+    for search in (nearest.exact_top_k, nearest.forest_neighbours):
+        assert search(empty_table, F.col("vec_id") % 2 == 0, 5).collect() == []
+
+
 def test_forest_with_one_common_vector(spark):
     table = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(100)] + [(200, [1.0, 2.0]), (201, [0.0, 0.0])], "vec_id long, embedding array<double>")
     got = nearest.forest_neighbours(nearest.usable_vectors(table, drop_zero=True), F.col("vec_id") == 200, 3).collect()
