@@ -3,16 +3,21 @@
 A streaming parser turns a page into lines, one per block of text, each with the
 number of tags that it took.  The ratio of text to tags is smoothed over
 neighbouring lines; the lines above a threshold set by the page's own spread are
-content, and with them whatever else stands in the same containers.  Elements
-that are never article text (menus, forms, scripts and so on) are left out, by tag
-or by the words of their class and id.  Those words don't count for a wrapper with
-more than half of the page's text, which may be named after what it has beside the
-article.  If its name has no other words, it must also hold the page's heading, its
-main element or all of its text: an advertisement can be longer than the article.
+content.  They only say where the article is: the element that holds them all is
+then taken whole, with its short sections, lists of links and captions.
+
+Elements that are never article text (menus, forms, scripts and so on) are left
+out, by tag or by name.  A class, id or role names another part only as a whole:
+"share-buttons" and "ad" do, "market-share" and "copyright-law" don't.  Such a name
+doesn't count for a wrapper with more than half of the page's text, which may be
+named after what it has beside the article.  If its name has no other words, it
+must also hold the page's heading, its main element or all of its text: an
+advertisement can be longer than the article.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -26,11 +31,16 @@ from countmatrix.sources.tables import read_table
 # Elements without article text.
 LEFT_OUT = frozenset("script style noscript template head title nav footer aside form button select textarea "
                      "input iframe svg canvas object audio video dialog menu".split())
-# Words in a class or id that name something other than the article.
+# Words that name something other than the article.
 OTHER_PARTS = frozenset("ad ads advert advertisement adverts banner sponsor sponsored promo cookie cookies consent notice "
                         "notices alert popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb "
                         "breadcrumbs sidebar aside widget footer header masthead comment comments disqus replies related "
                         "recommended share sharing social toolbar pagination pager copyright legal disclaimer".split())
+# Words that say where or in what form such a part stands.
+PLACES = frozenset("area article bar blog block bottom box button buttons col column container content count entry floating "
+                   "form global group head heading icon icons inner item items left link links list main module outer page "
+                   "panel post primary reader row secondary section site slot sticky text title top unit user wrap wrapper "
+                   "right".split())
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
                    "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HOLDERS = frozenset("article blockquote body center details div dl figure header html main ol section table tbody td "
@@ -38,6 +48,19 @@ HOLDERS = frozenset("article blockquote body center details div dl figure header
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+# Elements that hold a whole page.
+PAGE = frozenset(("", "html", "body"))
+
+
+def names_other_part(name: str) -> bool:
+    """Whether one class, id or role, such as "share-buttons", as a whole names something beside the article."""
+    words = set(re.findall("[a-z]+", name))
+    other = words & OTHER_PARTS
+    if other == {"header"} and words & {"article", "blog", "entry", "post"}:
+        return False
+    return bool(other) and words <= OTHER_PARTS | PLACES
+
+
 class Lines(HTMLParser):
     """Collects lines as [text parts, tags, containers]; a part is (text, in a link, innermost named element)."""
 
@@ -48,9 +71,11 @@ class Lines(HTMLParser):
         self.around, self.held, self.named = [0], [0], [0]
         # Whether each may be a wrapper of the article.
         self.wraps = [True]
+        # Containers now open, and the tag of each container.
         self.holders: list[int] = [0]
+        self.holder_tags = [""]
         self.lines: list[list] = []
-        self.skipped = self.links = self.count = 0
+        self.skipped = self.links = 0
         self.fresh()
 
     def fresh(self) -> None:
@@ -72,7 +97,7 @@ class Lines(HTMLParser):
         if not skip and tag not in ("html", "body", "article", "main"):
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             words = set(re.findall("[a-z]+", named))
-            other = not OTHER_PARTS.isdisjoint(words)
+            other = any(map(names_other_part, named.split()))
         if other:
             self.wraps.append(not words <= OTHER_PARTS)
             self.around.append(self.named[-1])
@@ -84,8 +109,8 @@ class Lines(HTMLParser):
         self.skipped += skip
         self.links += tag == "a"
         if tag in HOLDERS:
-            self.count += 1
-            self.holders.append(self.count)
+            self.holders.append(len(self.holder_tags))
+            self.holder_tags.append(tag)
         if tag in BLOCKS:
             self.fresh()
         self.line[1] += 1
@@ -159,24 +184,54 @@ def main_text(html: str | None, width: float = 1.0, spread: float = 0.5) -> str:
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / width) ** 2)
     weight = np.convolve(np.ones(len(lines)), bell)[reach:-reach]
     smooth = np.convolve(ratio, bell)[reach:-reach] / weight
-    linked = np.array([x[2] for x in lines]) / size
-    chosen = (smooth >= min(spread * smooth.std(), smooth.max())) & (ratio >= min(ratio.max(), smooth.std())) & (linked < 0.6)
+    paths, tags = [x[3] for x in lines], parser.holder_tags
+    in_article = np.array([any(tags[h] in ("article", "main") for h in p) for p in paths])
+    in_links = np.array([x[2] for x in lines], float)
+    chosen = (smooth >= min(spread * smooth.std(), smooth.max())) & (ratio >= min(ratio.max(), smooth.std()))
+    chosen &= in_article | (in_links < 0.6 * size)
+    if 2 * size[chosen & in_article].sum() > size[chosen].sum():
+        chosen &= in_article
     if not chosen.any():
         return ""
-    homes = {x[3][-1] for x, c in zip(lines, chosen, strict=True) if c}
-    by_home: dict[int, list[float]] = {}
-    for x, n in zip(lines, size, strict=True):
-        held = by_home.setdefault(x[3][-1], [0.0, 0.0])
-        held[0] += n
-        held[1] += x[2]
+    region = article_region([p for p, c in zip(paths, chosen, strict=True) if c], paths, size, tags)
+    depth = len(region)
+    if tags[region[-1]] not in PAGE:
+        return "\n\n".join(x[0] for x in lines if x[3][:depth] == region)
+    # The page itself holds the article: take its loose lines and those of its parts that have content.
+    parts = {p[:depth + 1] for p, c in zip(paths, chosen, strict=True) if c}
+    text_of: dict[tuple[int, ...], np.ndarray] = {}
+    for p, n, linked in zip(paths, size, in_links, strict=True):
+        text_of[p[:depth + 1]] = text_of.get(p[:depth + 1], np.zeros(2)) + (n, linked)
     kept = []
-    for text, _, _, where in lines:
-        total, in_links = by_home[where[-1]]
-        if where[-1] in homes or (not homes.isdisjoint(where) and in_links < 0.6 * total):
+    for text, _, _, path in lines:
+        part = path[:depth + 1]
+        total, linked = text_of[part]
+        if part in parts or part == region or (tags[part[-1]] in ("article", "main", "section") and linked < 0.6 * total):
             kept.append(text)
     return "\n\n".join(kept)
 
 
+def article_region(content: list[tuple[int, ...]], paths: list[tuple[int, ...]], size: np.ndarray, tags: list[str]) -> tuple[int, ...]:
+    """The path of the element that holds the article, given the containers of its content and of all lines.
+
+    That is the article or main element around all content, if there is one.
+    Otherwise it is the smallest element with all content, or one around that
+    which it fills for more than half.
+    """
+    region = tuple(os.path.commonprefix(content))
+    for wanted in ("article", "main"):
+        for depth in range(len(region), 0, -1):
+            if tags[region[depth - 1]] == wanted:
+                return region[:depth]
+    held = lambda around: sum(n for p, n in zip(paths, size, strict=True) if p[:len(around)] == around)
+    while tags[region[-1]] not in PAGE and 2 * held(region) > held(region[:-1]):
+        # Right below the page, only a section has more of the article beside it.
+        if tags[region[-2]] in PAGE and tags[region[-1]] != "section":
+            break
+        region = region[:-1]
+    return region
+
+
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
     """Add each page's main text as column ``into``; all other columns stay."""
     @F.pandas_udf("string")

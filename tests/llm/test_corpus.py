@@ -274,6 +274,31 @@ def test_page_text_in_a_wrapper_named_after_its_neighbours():
     assert html_text.main_text('<div class="ad">Buy this and that, today only.</div><article><h1>Short</h1></article>') == "Short"
 
 
+LONG = "A first paragraph that is long enough to tell the article from the rest of its page, and goes on. " * 5
+
+
+@pytest.mark.parametrize("rest, text", [
+    ("<section><p>Short end.</p></section>", "Short end."),
+    ("<div><p>Short end.</p></div>", "Short end."),
+    ("<ul><li><a href=a>One source</a><li><a href=b>Another</a></ul>", "One source\n\nAnother"),
+    ('<p class="copyright-law">On the law.</p>', "On the law."),
+    (f'<div class="market-share"><p>{LONG}</p></div>', LONG.strip()),
+    ('<div class="ad">Buy this.</div><div class="share-buttons">Send it</div><p>End.</p>', "End.")])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_page_text_keeps_all_of_the_article(rest, text, holder):
+    page = (f"<body><div><a href=x>Home</a> <a href=y>News</a></div><{holder}><section><p>{LONG}</p><p>{LONG}</p></section>{rest}</{holder}>"
+            '<div id="site-footer">All rights reserved</div></body>')
+    assert html_text.main_text(page) == "\n\n".join([LONG.strip(), LONG.strip(), text])
+
+
+def test_page_text_of_odd_pages():
+    assert html_text.main_text("<nav><a href=x>Home</a></nav><article><p><a href=y>All of it is one link</a></p></article>") == "All of it is one link"
+    assert html_text.main_text(f"<body><section><p>{LONG}</p></section><section><p>Short end.</p></section></body>") == f"{LONG.strip()}\n\nShort end."
+    assert html_text.main_text("<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>") == ""
+    words = "word " * 400_000
+    assert html_text.main_text(f"<article><p>{words}</p><p>End</p></article>") == f"{words.strip()}\n\nEnd"
+
+
 def test_page_text_keeps_rows(spark):
     table = spark.createDataFrame([(1, None, "x"), (2, "<p>Some text</p>", "y")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"] for r in html_text.extract_main_text(table).collect()} == {1: "", 2: "Some text"}
