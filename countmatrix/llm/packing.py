@@ -71,22 +71,29 @@ class WordEncoder:
     def learn(self) -> None:
         """Fill the places of new words; letters with marks after them are put together from both."""
         words, new = self.words, self.words.new
-        marked = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
-        parts = (new.keys() - marked.keys()).union(*marked.values())
-        parts = [w for w in parts if not isinstance(words.get(w), bytes)]
-        self.learn_letters([w for w in parts if w.isalpha()])
-        self.learn_singly([w for w in parts if not w.isalpha()])
-        for w, (stem, marks) in marked.items():
+        letters, others, marked = [], [], []
+        for w in new:
+            if w.isalpha():
+                letters.append(w)
+            elif (stem := w.rstrip(MARKS)).isalpha():
+                marked.append((w, stem, w[len(stem):]))
+            else:
+                others.append(w)
+        # Parts that are no words of their own yet.
+        self.learn_letters(letters + list({stem for _, stem, _ in marked if stem not in words}))
+        self.learn_singly(others + list({marks for _, _, marks in marked if marks not in words}))
+        for w, stem, marks in marked:
             words[w] = words[stem] + words[marks]
         for w, place in new.items():
-            place[:] = words[w]
+            place += words[w]
         new.clear()
 
     def learn_letters(self, letters: list[str]) -> None:
         """Words of letters only are one part each: many are encoded at once and told apart by their last ids."""
-        for at in range(0, len(letters), 1000):
-            some = letters[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.kind)
+        groups = [letters[at:at + 200] for at in range(0, len(letters), 200)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for some, e in zip(groups, encoded, strict=True):
+            ids = np.array(e.ids, self.kind)
             ends = ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
             if len(ends) != len(some):
                 self.learn_singly(some)
@@ -279,7 +286,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     kind = np.uint16 if len(holding) <= 65536 else np.uint32
     # The hash splits large groups of documents with one topic.
     order = ["topic", F.xxhash64("key"), "key"]
-    related = with_topics(table, idf, holding, mean_length, kind).repartitionByRange(
+    # The range sort reads its keys twice: once for the boundaries, once to move the rows.
+    topics = stored(with_topics(table, idf, holding, mean_length, kind), "topics")
+    related = topics.repartitionByRange(
         max(1, -(-n_tokens // block_tokens)), *order).sortWithinPartitions(*order).select("key", "ids")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
