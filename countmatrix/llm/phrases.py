@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countmatrix.llm.common import cut_lineage
-from countmatrix.llm.overlap import LETTER, LOWER, POWERS, mix
+from countmatrix.llm.overlap import LOWER, STEP, letter_hashes, mix
 from countmatrix.operators.silhouette import allow_group_limit
 from countmatrix.sources.tables import read_table
 
@@ -42,7 +42,6 @@ BLANK, PIECE_END = 1, 2
 KINDS = np.zeros(256, np.uint8)
 KINDS[[32, 9]] = BLANK
 KINDS[[*b".,;:!?", 10, 11, 12, 13]] = PIECE_END
-STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def longer(key: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -85,7 +84,7 @@ def read_words(texts: list[bytes], languages: np.ndarray) -> Words:
     letters = raw[kind == 0]
     first = np.cumsum(size) - size
     place = np.arange(len(letters)) - np.repeat(first, size)
-    word = mix(np.add.reduceat(LETTER[letters] * POWERS[place % len(POWERS)] + (place // len(POWERS)).astype(np.uint64), first))
+    word = mix(np.add.reduceat(letter_hashes(letters, place), first))
     owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
     return Words(raw, starts, ends, word, np.cumsum(kind == PIECE_END)[starts], languages[owner])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from countmatrix.llm.common import labelled_sample
-from countmatrix.llm import html_text, mixing, nearest, overlap, packing, quality, secrets, sharding, toxicity
+from countmatrix.llm import html_text, mixing, nearest, overlap, packing, phrases, quality, secrets, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, score double"
 RNG = np.random.default_rng(1)
@@ -164,6 +164,19 @@ def test_near_copies_equal_brute_force(spark, rows, empty):
     assert overlap.group_near_copies(empty).count() == 0
 
 
+def test_long_words_in_regular_patterns_stay_apart():
+    # Made-up words: letters in a pattern of twos, and the same with both letters swapped; long blocks swapped.
+    pattern = "".join("ab"[i.bit_count() & 1] for i in range(4096))
+    swapped = pattern.translate({97: 98, 98: 97})
+    blocks = ["x" * 65536 + "y" * 65536, "y" * 65536 + "x" * 65536]
+    words = [pattern, swapped, *blocks]
+    keys = {overlap.set_key(s) for s in overlap.shingle_sets(words)}
+    assert len(keys) == 4
+    assert len(overlap.shingle_sets([" ".join(f"one two three four {w}" for w in words)])[0]) == 16
+    read = phrases.read_words([w.encode() for w in words], np.zeros(4, np.uint64))
+    assert len(set(read.word.tolist())) == 4
+
+
 def test_blocks_of_one_hub_find_links_across(spark):
     base = sentence(60).split()
     made = [(i, " ".join([*base[:i % 50], f"x{i}", *base[i % 50 + 1:]])) for i in range(60)]
