@@ -4,37 +4,26 @@ that follow from the current counts.
 Source: a landing folder where new Parquet files of raw triplets appear
 (append-only; rows may arrive in any order and arbitrarily late).
 
-Stateful step: rows are checked against the static cells and genes tables,
-then grouped by (experiment_id, release_no, cell_id) into
-``applyInPandasWithState``.  The state of a cell is its latest value per gene
-(latest loaded_at, larger umi on a tie), so it is bounded by the panel size.
-For every cell touched by a micro-batch the operator emits the cell's full
-column as a new version (``kind = 'entry'``), and it passes rejected rows
-through with their reason (``kind = 'reject'``).  No watermark is used: no row
-is ever dropped for lateness.
-
-Sink: ``foreachBatch`` writes the emitted rows to ``log/batch_id=<id>`` with
-overwrite, so a micro-batch replayed after a failure rewrites the same
-folder and nothing is counted twice.  It then recomputes, for the
-experiments touched by the batch only, the derived tables (current counts,
+Micro-batches: rows are checked against the static cells and genes tables, and
+``foreachBatch`` writes them with their reason, if rejected, to
+``log/batch_id=<id>`` with overwrite, so a micro-batch replayed after a failure
+rewrites the same folder and nothing is counted twice.  It then recomputes, for
+the experiments touched by the batch only, the derived tables (current counts,
 normalized values, per-cell log-sums, experiment summary), replacing those
-experiments' partitions whole.  Progress (source offsets) and the operator
-state live in the query's checkpoint folder; restarting the query from it
+experiments' partitions whole.  The latest row of each (experiment, release, cell,
+gene) counts (latest loaded_at, larger umi on a tie), found by the same grouped
+aggregate as in batch runs.  No watermark is used: no row is ever dropped for
+lateness, and no state is held in memory between micro-batches.  Progress (source
+offsets) lives in the query's checkpoint folder; restarting the query from it
 resumes exactly after the last committed micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -47,6 +36,7 @@ from pyspark.sql.types import (
 from countmatrix.operators import normalize
 from countmatrix.operators.matrix import triplet_cells
 from countmatrix.operators.stats import cell_statistics
+from countmatrix.session import written
 from countmatrix.sources import triplets
 from countmatrix.sources.tables import read_partitions, replace_partitions
 
@@ -68,78 +58,13 @@ LOG_SCHEMA = StructType([
     StructField("umi", DoubleType()),
     StructField("loaded_at", TimestampType()),
     StructField("reason", StringType()),
-    StructField("version", IntegerType()),
 ])
 
-STATE_SCHEMA = StructType([
-    StructField("genes", ArrayType(LongType())),
-    StructField("loaded", ArrayType(LongType())),
-    StructField("umis", ArrayType(DoubleType())),
-    StructField("version", IntegerType()),
-])
 
-
-def _to_micros(ts: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(ts, utc=True)
-    return ((values - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(1, "us")).to_numpy(dtype=np.int64)
-
-
-def _merge_cell(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a cell's new rows into its latest value per gene; emit the column."""
-    experiment_id, release_no, cell_id = (int(k) for k in key)
-    if state.exists:
-        genes, loaded, umis, version = state.get
-        current = {int(g): (int(t), float(u)) for g, t, u in zip(genes, loaded, umis)}
-        version = int(version)
-    else:
-        current, version = {}, 0
-    rejects = []
-    touched = False
-    for pdf in batches:
-        bad = pdf[pdf["reason"].notna()]
-        if not bad.empty:
-            rejects.append(bad)
-        good = pdf[pdf["reason"].isna()]
-        if good.empty:
-            continue
-        touched = True
-        micros = _to_micros(good["loaded_at"])
-        for g, t, u in zip(good["gene_id"].to_numpy(), micros, good["umi"].to_numpy()):
-            g, t, u = int(g), int(t), float(u)
-            old = current.get(g)
-            if old is None or (t, u) > old:
-                current[g] = (t, u)
-    out = []
-    if touched:
-        version += 1
-        gene_ids = sorted(current)
-        state.update((gene_ids, [current[g][0] for g in gene_ids], [current[g][1] for g in gene_ids], version))
-        out.append(pd.DataFrame({
-            "kind": "entry", "experiment_id": experiment_id, "release_no": release_no, "cell_id": cell_id,
-            "gene_id": gene_ids, "umi": [current[g][1] for g in gene_ids],
-            "loaded_at": pd.to_datetime([current[g][0] for g in gene_ids], unit="us", utc=True),
-            "reason": None, "version": version,
-        }))
-    for bad in rejects:
-        out.append(pd.DataFrame({
-            "kind": "reject", "experiment_id": bad["experiment_id"].to_numpy(),
-            "release_no": bad["release_no"].to_numpy(), "cell_id": bad["cell_id"].to_numpy(),
-            "gene_id": bad["gene_id"].to_numpy(), "umi": bad["umi"].to_numpy(),
-            "loaded_at": pd.to_datetime(bad["loaded_at"], utc=True).to_numpy(),
-            "reason": bad["reason"].to_numpy(), "version": 0,
-        }))
-    for frame in out:
-        frame["release_no"] = frame["release_no"].astype("int32")
-        frame["version"] = frame["version"].astype("int32")
-        yield frame[[f.name for f in LOG_SCHEMA.fields]]
-
-
-def cell_versions(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
-    """The stateful step over a stream of raw triplets (see module doc)."""
-    checked = triplets.classify_rows(rows, cells, genes)
-    return checked.groupBy("experiment_id", "release_no", "cell_id").applyInPandasWithState(
-        _merge_cell, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def checked_rows(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
+    """Raw triplets as they are logged: valid ones as entries, the others as rejects with their reason."""
+    kind = F.when(F.col("reason").isNull(), F.lit("entry")).otherwise(F.lit("reject"))
+    return triplets.classify_rows(rows, cells, genes).withColumn("kind", kind).select(*LOG_SCHEMA.fieldNames())
 
 
 # --- reading the log -------------------------------------------------------------------
@@ -149,26 +74,23 @@ def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/log")
 
 
-def latest_columns(log: DataFrame) -> DataFrame:
-    """The latest version of every (experiment, release, cell) column."""
-    entries = log.where(F.col("kind") == "entry")
-    latest = entries.groupBy("experiment_id", "release_no", "cell_id").agg(F.max("version").alias("version"))
-    return entries.join(latest, ["experiment_id", "release_no", "cell_id", "version"])
+def latest_entries(log: DataFrame) -> DataFrame:
+    """The latest valid row of every (experiment, release, cell, gene), zeros included."""
+    return triplets.latest_per_key(log.where(F.col("kind") == "entry"), ["experiment_id", "release_no", "cell_id", "gene_id"])
 
 
-def current_from_log(log: DataFrame) -> DataFrame:
-    """Current counts: the latest columns of each experiment's newest release.
+def current_entries(latest: DataFrame, log: DataFrame) -> DataFrame:
+    """Current counts: the latest entries of each experiment's newest release.
 
     The newest release counts every row seen, rejected ones included.
     """
     releases = log.groupBy("experiment_id").agg(F.max("release_no").alias("_current"))
-    cols = latest_columns(log).join(releases, "experiment_id").where(F.col("release_no") == F.col("_current"))
-    return cols.where(F.col("umi") > 0).select(*triplets.CURRENT_COLUMNS)
+    newest = latest.join(F.broadcast(releases), "experiment_id").where(F.col("release_no") == F.col("_current"))
+    return newest.where(F.col("umi") > 0).select(*triplets.CURRENT_COLUMNS)
 
 
-def cell_log_sums_from_log(log: DataFrame, n_genes: int) -> DataFrame:
-    cols = latest_columns(log)
-    sums = cols.groupBy("experiment_id", "release_no", "cell_id").agg(
+def cell_log_sums(latest: DataFrame, n_genes: int) -> DataFrame:
+    sums = latest.groupBy("experiment_id", "release_no", "cell_id").agg(
         F.sum(F.log1p("umi")).alias("log_sum"),
         F.sum(F.when(F.col("umi") > 0, 1).otherwise(0)).cast("bigint").alias("n_entries"),
     )
@@ -203,8 +125,9 @@ def summary_from_counts(counts: DataFrame, log: DataFrame, cells: DataFrame, gen
 
 
 def normalized_from_counts(counts: DataFrame, n_genes: int) -> DataFrame:
-    entries = counts.select("experiment_id", "gene_id", "cell_id", F.col("umi").alias("value"))
-    return normalize.pareto_normalize(entries, n_genes)
+    """The current counts with their normalized values."""
+    entries = counts.withColumn("value", F.col("umi"))
+    return normalize.pareto_normalize(entries, n_genes, keep=("release_no", "umi", "loaded_at"))
 
 
 # --- the streaming job --------------------------------------------------------------------
@@ -212,13 +135,13 @@ def normalized_from_counts(counts: DataFrame, n_genes: int) -> DataFrame:
 def refresh_derived(spark: SparkSession, out_dir: str, touched: DataFrame, cells: DataFrame, genes: DataFrame,
                     experiments: DataFrame) -> None:
     """Recompute the derived tables of the touched experiments only."""
-    log = read_log(spark, out_dir).join(touched, "experiment_id", "left_semi")
+    log = read_log(spark, out_dir).join(F.broadcast(touched), "experiment_id", "left_semi")
     n_genes = genes.select("gene_id").distinct().count()
-    counts = current_from_log(log).checkpoint(eager=True)
+    latest = written(latest_entries(log), "latest-entries")
+    counts = current_entries(latest, log)
     touched_cells = cells.join(touched, "experiment_id", "left_semi")
-    replace_partitions(counts, f"{out_dir}/current", touched, "gene_id")
-    replace_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/normalized", touched, "gene_id")
-    replace_partitions(cell_log_sums_from_log(log, n_genes), f"{out_dir}/cell_log_sums", touched, "cell_id")
+    replace_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/current", touched, "gene_id")
+    replace_partitions(cell_log_sums(latest, n_genes), f"{out_dir}/cell_log_sums", touched, "cell_id")
     replace_partitions(summary_from_counts(counts, log, touched_cells, genes, experiments), f"{out_dir}/summary",
                        touched, "n_cells")
 
@@ -235,23 +158,25 @@ def start_triplet_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     genes_static = genes.select("gene_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
-        written = spark.read.schema(LOG_SCHEMA).parquet(f"{out_dir}/log/batch_id={batch_id}")
-        touched = written.select("experiment_id").distinct()
+        path = f"{out_dir}/log/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        touched = written(spark.read.schema(LOG_SCHEMA).parquet(path).select("experiment_id").distinct(), "touched")
         refresh_derived(spark, out_dir, touched, cells, genes, experiments)
 
-    writer = cell_versions(rows, cells_static, genes_static).writeStream.foreachBatch(sink).option(
+    writer = checked_rows(rows, cells_static, genes_static).writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-MARKERS = {"current": "gene_id", "normalized": "gene_id", "cell_log_sums": "cell_id", "summary": "n_cells"}
+MARKERS = {"current": "gene_id", "cell_log_sums": "cell_id", "summary": "n_cells"}
 
 
 def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A derived table as maintained by the stream."""
+    """A derived table as maintained by the stream; ``normalized`` is stored beside the ``current`` counts."""
+    if name == "normalized":
+        return read_table(spark, out_dir, "current").select("experiment_id", "gene_id", "cell_id", "normalized")
     return read_partitions(spark, f"{out_dir}/{name}", MARKERS[name])
 
 

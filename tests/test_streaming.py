@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from countmatrix.operators import normalize
 from countmatrix.plans.refresh import refresh_normalized
 from countmatrix.session import scratch_path
 from countmatrix.sources import triplets
+from countmatrix.sources.tables import read_partitions, replace_partitions
 from countmatrix.streaming import lines as line_stream
 from countmatrix.streaming import triplets as triplet_stream
 from sql_oracle import _close
@@ -65,6 +67,11 @@ def test_triplet_stream_equals_batch_after_restart(spark):
            for r in triplet_stream.read_table(spark, out, "current").collect()}
     assert got == want
     assert want[(1, 2, 10)] == 4.0 and (2, 3, 20) in want and want[(2, 3, 20)] == 6.0
+    plain = triplets.current_counts(everything, cells, genes).withColumnRenamed("umi", "value")
+    normalized = {(r["experiment_id"], r["gene_id"], r["cell_id"]): r["normalized"]
+                  for r in triplet_stream.read_table(spark, out, "normalized").collect()}
+    assert normalized == {(r["experiment_id"], r["gene_id"], r["cell_id"]): r["normalized"]
+                          for r in normalize.pareto_normalize(plain, 5).collect()}
     rejects = triplet_stream.read_log(spark, out).where(F.col("kind") == "reject").count()
     assert rejects == triplets.rejected_rows(everything, cells, genes).count() == 3
     sums = {(r["experiment_id"], r["release_no"], r["cell_id"]): r for r in
@@ -72,6 +79,15 @@ def test_triplet_stream_equals_batch_after_restart(spark):
     assert sums[(2, 1, 20)]["n_entries"] == 1 and sums[(2, 2, 21)]["n_entries"] == 0
 
 
+def test_replaced_partitions_hold_few_files(spark):
+    path = f"{scratch_path(spark, 'test-replaced')}/t"
+    rows = spark.range(6000, numPartitions=12).selectExpr("id", "id % 3 AS experiment_id")
+    replace_partitions(rows, path, rows.select("experiment_id").distinct(), "id")
+    assert read_partitions(spark, path, "id").count() == 6000
+    # One task for each small experiment, not a file from every task.
+    assert len(spark.read.parquet(path).inputFiles()) <= 6
+
+
 def test_line_stream_equals_batch_after_restart(spark):
     base = scratch_path(spark, "test-line-stream")
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
@@ -102,7 +118,6 @@ def test_refresh_replaces_only_changed_experiments(spark):
     everything = spark.createDataFrame([r for batch in ARRIVALS for r in batch], triplet_stream.UMI_SCHEMA)
     refresh_normalized(spark, first, cells, genes, experiments, table, mark)
     got = refresh_normalized(spark, everything, cells, genes, experiments, table, mark)
-    from countmatrix.operators import normalize
     from countmatrix.operators.matrix import count_matrices
     m = count_matrices(everything, cells, genes, experiments)
     want = {(r["experiment_id"], r["gene_id"], r["cell_id"]): r["normalized"]
