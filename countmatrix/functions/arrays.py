@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
-
-
-@pandas_udf(ArrayType(DoubleType()))
-def _scatter(pos: pd.Series, val: pd.Series, width: pd.Series) -> pd.Series:
-    out = []
-    for p, v, w in zip(pos, val, width):
-        dense = np.zeros(int(w), dtype=np.float64)
-        if p is not None and len(p):
-            dense[np.asarray(p, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
-        out.append(dense)
-    return pd.Series(out)
 
 
 def scatter_dense(positions: Column, values: Column, width: Column) -> Column:
     """A dense array of ``width`` zeros with ``values`` placed at ``positions``.
 
-    Arrow-batched; each row is one numpy scatter, linear in the width.
+    Each value is led up to by the zeros between it and the one before.  A task
+    so holds one array at a time, however wide the rows are.
     """
-    return _scatter(F.coalesce(positions, F.array().cast("array<int>")),
-                    F.coalesce(values, F.array().cast("array<double>")), width)
+    placed = F.array_sort(F.zip_with(
+        F.coalesce(positions, F.array().cast("array<int>")), F.coalesce(values, F.array().cast("array<double>")),
+        lambda at, value: F.struct(at.cast("int").alias("at"), value.cast("double").alias("value"))))
+    end = F.array(F.struct(width.cast("int").alias("at"), F.lit(0.0).alias("value")))
+    before = F.concat(F.array(F.lit(-1)), F.transform(placed, lambda x: x["at"]))
+    # A repeated position counts once.
+    runs = F.zip_with(F.concat(placed, end), before, lambda x, last: F.when(
+        x["at"] > last, F.concat(F.array_repeat(F.lit(0.0), x["at"] - last - 1), F.array(x["value"]))
+    ).otherwise(F.array().cast("array<double>")))
+    return F.slice(F.flatten(runs), F.lit(1), width.cast("int"))
 
 
 def squared_distance(a: Column, b: Column) -> Column:

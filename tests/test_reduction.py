@@ -173,3 +173,15 @@ def test_sketched_scores_match_numpy(spark, monkeypatch):
         rank = 4 if g == 1 else 1
         np.testing.assert_allclose(found[:, :rank], want[:, :rank], atol=1e-6 * np.abs(want).max())
         assert np.abs(found[:, rank:]).max(initial=0) < 1e-6 * np.abs(want).max()
+
+
+def test_scattered_arrays_need_no_python_worker(spark):
+    from countmatrix.functions.arrays import scatter_dense
+
+    rows = [(1, [4, 0, 2], [5.0, 1.0, 3.0], 6), (2, None, None, 3), (3, [0], [7.0], 1), (4, [1, 1], [2.0, 2.0], 2), (5, [], [], 0)]
+    table = spark.createDataFrame(rows, "id int, at array<int>, value array<double>, width int")
+    dense = table.select("id", scatter_dense(table["at"], table["value"], table["width"]).alias("x"))
+    assert {r["id"]: r["x"] for r in dense.collect()} == {
+        1: [1.0, 0.0, 3.0, 0.0, 5.0, 0.0], 2: [0.0] * 3, 3: [7.0], 4: [0.0, 2.0], 5: []}
+    # A worker would hold the arrays of a whole batch of rows.
+    assert "EvalPython" not in dense._jdf.queryExecution().toString()
