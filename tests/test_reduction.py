@@ -128,6 +128,50 @@ def test_randomized_pca_matches_exact_on_a_clear_spectrum(spark):
         assert abs(abs(vec @ v[:, c]) - 1) < 1e-6
 
 
+def test_randomized_pca_of_small_groups_runs_few_jobs_and_spread_ones_agree(spark, monkeypatch):
+    from countmatrix.operators import randomized
+
+    monkeypatch.setattr(randomized, "BLOCK_COLUMNS", 5)
+    rng = np.random.default_rng(5)
+    groups = {g: rng.poisson(1.0, size=(40, 12)) * rng.integers(1, 9, size=12) for g in (1, 2)}
+    rows = [(g, i, j, float(x[i, j])) for g, x in groups.items() for i in range(40) for j in range(12) if x[i, j] and j != 3]
+    entries = spark.createDataFrame(rows, "grp long, row long, col long, value double")
+    row_axis = spark.createDataFrame([(g, i) for g in groups for i in range(40)], "grp long, row long")
+    col_axis = spark.createDataFrame([(g, j) for g in groups for j in range(12)], "grp long, col long")
+    found = {}
+    spark.sparkContext.setJobGroup("small-groups", "iterations within tasks")
+    found["whole"] = [t.collect() for t in randomized.randomized_pca(entries, row_axis, col_axis, 40, k=3, oversample=4)]
+    # Iterations of small groups are no jobs of their own.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-groups")) < 30
+    spark.sparkContext.setJobGroup("spread-groups", "iterations over blocks")
+    found["spread"] = [t.collect() for t in randomized.randomized_pca(entries, row_axis, col_axis, 40, k=3, oversample=4, whole_values=0)]
+    for loadings, eigenvalues in found.values():
+        values = {(r["grp"], r["component"]): r["eigenvalue"] for r in eigenvalues}
+        got = {(r["grp"], r["col"], r["component"]): r["loading"] for r in loadings}
+        assert len(got) == 2 * 12 * 3
+        for g, x in groups.items():
+            w, v, _ = _numpy_pca(np.where(np.arange(12) == 3, 0, x).astype(float), 3)
+            assert np.allclose([values[g, c + 1] for c in range(3)], w, rtol=1e-6)
+            for c in range(3):
+                assert abs(abs(sum(got[g, j, c + 1] * v[j, c] for j in range(12))) - 1) < 1e-5
+
+
+def test_projection_adds_up_blocks_and_keeps_genes_without_entries(spark, monkeypatch):
+    from countmatrix.plans import genes
+
+    monkeypatch.setattr(genes, "BLOCK_CELLS", 3)
+    rng = np.random.default_rng(6)
+    x, basis = rng.poisson(0.8, size=(7, 10)).astype(float), rng.normal(size=(10, 2))
+    x[4] = 0
+    m = matrices_from_dense(spark, x)
+    loadings = spark.createDataFrame([(1, 100 + j, c + 1, float(basis[j, c])) for j in range(10) for c in range(2)],
+                                     "experiment_id long, cell_id long, component int, loading double")
+    rows = genes.project_onto(m, loadings, m.entries).collect()
+    got = {(r["gene_id"], r["component"]): r["score"] for r in rows}
+    assert len(rows) == 14
+    assert np.allclose([[got[i + 1, c + 1] for c in range(2)] for i in range(7)], x @ basis)
+
+
 @pytest.mark.parametrize("partitions", [8, 256])
 def test_partial_sums_are_smaller_than_the_points(spark, partitions):
     rng = np.random.default_rng(8)
