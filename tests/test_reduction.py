@@ -229,3 +229,25 @@ def test_scattered_arrays_need_no_python_worker(spark):
         1: [1.0, 0.0, 3.0, 0.0, 5.0, 0.0], 2: [0.0] * 3, 3: [7.0], 4: [0.0, 2.0], 5: []}
     # A worker would hold the arrays of a whole batch of rows.
     assert "EvalPython" not in dense._jdf.queryExecution().toString()
+
+
+def test_centering_a_cell_takes_time_in_proportion_to_the_panel(spark):
+    import time
+
+    from countmatrix.operators.matrix import CountMatrices
+    from countmatrix.plans.genes import cell_columns
+
+    n_genes, n_cells = 3000, 40
+    entries = spark.range(n_genes * n_cells // 4).selectExpr(
+        "1L AS experiment_id", f"4 * id % {n_genes} + 1 AS gene_id", f"4 * id div {n_genes} AS cell_id", "cast(id % 7 AS double) AS value")
+    cells = spark.range(n_cells + 1).selectExpr("1L AS experiment_id", "id AS cell_id")
+    m = CountMatrices(entries, cells, spark.range(1, n_genes + 1).select(F.col("id").alias("gene_id")), n_genes)
+    began = time.monotonic()
+    rows = {r["cell_id"]: np.array(r["c"]) for r in cell_columns(m, entries, cells.select("experiment_id").distinct()).collect()}
+    # Finding each mean once per element takes minutes.
+    assert time.monotonic() - began < 20
+    assert len(rows) == n_cells + 1 and not rows[n_cells].any()
+    for cell in range(n_cells):
+        x = np.zeros(n_genes)
+        x[::4] = (np.arange(n_genes // 4) + cell * n_genes // 4) % 7
+        assert np.allclose(rows[cell], x - x.mean())
