@@ -75,17 +75,22 @@ def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def latest_entries(log: DataFrame) -> DataFrame:
-    """The latest valid row of every (experiment, release, cell, gene), zeros included."""
-    return triplets.latest_per_key(log.where(F.col("kind") == "entry"), ["experiment_id", "release_no", "cell_id", "gene_id"])
+    """The latest valid row of every (experiment, release, cell, gene), zeros included.
 
+    Few rows repeat, so they are dealt by cell before they are grouped, not grouped before and after.
+    """
+    rows = log.where(F.col("kind") == "entry").repartition("experiment_id", "cell_id")
+    return triplets.latest_per_key(rows, ["experiment_id", "release_no", "cell_id", "gene_id"])
 
-def current_entries(latest: DataFrame, log: DataFrame) -> DataFrame:
-    """Current counts: the latest entries of each experiment's newest release.
 
-    The newest release counts every row seen, rejected ones included.
-    """
-    releases = log.groupBy("experiment_id").agg(F.max("release_no").alias("_current"))
-    newest = latest.join(F.broadcast(releases), "experiment_id").where(F.col("release_no") == F.col("_current"))
+def newest_releases(log: DataFrame) -> DataFrame:
+    """(experiment_id, newest, has_entries): the newest release counts every row seen, rejected ones included."""
+    return log.groupBy("experiment_id").agg(F.max("release_no").alias("newest"), F.max(F.col("kind") == "entry").alias("has_entries"))
+
+
+def current_entries(latest: DataFrame, releases: DataFrame) -> DataFrame:
+    """Current counts: the latest entries of each experiment's newest release."""
+    newest = latest.join(F.broadcast(releases), "experiment_id").where(F.col("release_no") == F.col("newest"))
     return newest.where(F.col("umi") > 0).select(*triplets.CURRENT_COLUMNS)
 
 
@@ -100,7 +105,7 @@ def cell_log_sums(latest: DataFrame, n_genes: int) -> DataFrame:
     )
 
 
-def summary_from_counts(counts: DataFrame, log: DataFrame, cells: DataFrame, genes: DataFrame,
+def summary_from_counts(counts: DataFrame, releases: DataFrame, cells: DataFrame, genes: DataFrame,
                         experiments: DataFrame) -> DataFrame:
     """Per triplet experiment: release, shape, entries, density, total, empty cells."""
     axis = triplet_cells(cells, experiments)
@@ -113,8 +118,7 @@ def summary_from_counts(counts: DataFrame, log: DataFrame, cells: DataFrame, gen
         F.sum("library_size").alias("total_umi"),
         F.sum(F.when(F.col("n_detected") == 0, 1).otherwise(0)).alias("n_empty_cells"),
     )
-    valid = log.where(F.col("kind") == "entry").select("experiment_id").distinct()
-    release = log.groupBy("experiment_id").agg(F.max("release_no").alias("_r")).join(valid, "experiment_id", "left_semi")
+    release = releases.where("has_entries").select("experiment_id", F.col("newest").alias("_r"))
     n = F.lit(n_genes).cast("bigint")
     return per_exp.join(release, "experiment_id", "left").select(
         "experiment_id", F.col("_r").cast("int").alias("release_no"), n.alias("n_genes"),
@@ -138,11 +142,12 @@ def refresh_derived(spark: SparkSession, out_dir: str, touched: DataFrame, cells
     log = read_log(spark, out_dir).join(F.broadcast(touched), "experiment_id", "left_semi")
     n_genes = genes.select("gene_id").distinct().count()
     latest = written(latest_entries(log), "latest-entries")
-    counts = current_entries(latest, log)
+    releases = written(newest_releases(log), "releases")
+    counts = current_entries(latest, releases)
     touched_cells = cells.join(touched, "experiment_id", "left_semi")
     replace_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/current", touched, "gene_id")
     replace_partitions(cell_log_sums(latest, n_genes), f"{out_dir}/cell_log_sums", touched, "cell_id")
-    replace_partitions(summary_from_counts(counts, log, touched_cells, genes, experiments), f"{out_dir}/summary",
+    replace_partitions(summary_from_counts(counts, releases, touched_cells, genes, experiments), f"{out_dir}/summary",
                        touched, "n_cells")
 
 

@@ -79,6 +79,17 @@ def test_triplet_stream_equals_batch_after_restart(spark):
     assert sums[(2, 1, 20)]["n_entries"] == 1 and sums[(2, 2, 21)]["n_entries"] == 0
 
 
+def test_latest_rows_are_grouped_after_one_shuffle(spark):
+    rows = [("entry", 1, 1, 10, 1, 3.0, _t(0), None), ("entry", 1, 1, 10, 1, 2.0, _t(5), None), ("reject", 1, 2, 10, 1, 9.0, _t(9), "unknown_cell")]
+    log = spark.createDataFrame(rows, triplet_stream.LOG_SCHEMA)
+    latest = triplet_stream.latest_entries(log)
+    assert [(r["release_no"], r["umi"]) for r in latest.collect()] == [(1, 2.0)]
+    plan = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # No sort of all rows before the shuffle.
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert [tuple(r) for r in triplet_stream.newest_releases(log).collect()] == [(1, 2, True)]
+
+
 def test_replaced_partitions_hold_few_files(spark):
     path = f"{scratch_path(spark, 'test-replaced')}/t"
     rows = spark.range(6000, numPartitions=12).selectExpr("id", "id % 3 AS experiment_id")
