@@ -66,15 +66,16 @@ def size_factors(stats: DataFrame, n_genes: int) -> DataFrame:
     )
 
 
-def pareto_normalize(entries: DataFrame, n_genes: int, guard: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    """x * n / S per stored entry, beside the columns to ``keep``.
+def pareto_normalize(entries: DataFrame, n_genes: int, guard: bool = True, keep: tuple[str, ...] = (),
+                     key: list[str] = CELL_KEY) -> DataFrame:
+    """x * n / S per stored entry, beside the columns to ``keep``; S is summed by ``key``.
 
     Every stored entry is non-zero, so S > 0 for its cell and the guard only
     matters for entries of value 0, should a caller keep them.
     """
     normalized = F.col("value") * F.lit(float(n_genes)) / F.col("log_sum")
     guarded = F.when(F.col("log_sum") != 0, normalized).otherwise(F.lit(0.0 if guard else float("nan")))
-    return with_log_sums(entries).select("experiment_id", "gene_id", "cell_id", *keep, guarded.alias("normalized"))
+    return with_log_sums(entries, key).select("experiment_id", "gene_id", "cell_id", *keep, guarded.alias("normalized"))
 
 
 def pareto_normalize_unguarded(m: CountMatrices) -> DataFrame:

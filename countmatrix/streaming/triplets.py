@@ -35,11 +35,13 @@ from pyspark.sql.types import (
 
 from countmatrix.operators import normalize
 from countmatrix.operators.matrix import triplet_cells
-from countmatrix.operators.stats import cell_statistics
 from countmatrix.session import written
 from countmatrix.sources import triplets
 from countmatrix.sources.tables import read_partitions, replace_partitions
 
+# Cells whose entries share a task and a file.
+CELLS_PER_PART = 256
+
 UMI_SCHEMA = StructType([
     StructField("experiment_id", LongType()),
     StructField("release_no", IntegerType()),
@@ -74,13 +76,14 @@ def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/log")
 
 
-def latest_entries(log: DataFrame) -> DataFrame:
+def latest_entries(log: DataFrame, deal: str = "cell_id") -> DataFrame:
     """The latest valid row of every (experiment, release, cell, gene), zeros included.
 
-    Few rows repeat, so they are dealt by cell before they are grouped, not grouped before and after.
+    Few rows repeat, so they are dealt by experiment and ``deal`` before they are grouped, not
+    grouped before and after.  ``deal`` is the cell or a column that follows from it.
     """
-    rows = log.where(F.col("kind") == "entry").repartition("experiment_id", "cell_id")
-    return triplets.latest_per_key(rows, ["experiment_id", "release_no", "cell_id", "gene_id"])
+    rows = log.where(F.col("kind") == "entry").repartition("experiment_id", deal)
+    return triplets.latest_per_key(rows, list(dict.fromkeys(["experiment_id", deal, "release_no", "cell_id", "gene_id"])))
 
 
 def newest_releases(log: DataFrame) -> DataFrame:
@@ -88,35 +91,44 @@ def newest_releases(log: DataFrame) -> DataFrame:
     return log.groupBy("experiment_id").agg(F.max("release_no").alias("newest"), F.max(F.col("kind") == "entry").alias("has_entries"))
 
 
-def current_entries(latest: DataFrame, releases: DataFrame) -> DataFrame:
-    """Current counts: the latest entries of each experiment's newest release."""
-    newest = latest.join(F.broadcast(releases), "experiment_id").where(F.col("release_no") == F.col("newest"))
-    return newest.where(F.col("umi") > 0).select(*triplets.CURRENT_COLUMNS)
-
+def stored_entries(log: DataFrame, releases: DataFrame, cells: DataFrame, n_genes: int) -> DataFrame:
+    """The latest entries with their normalized values; ``current`` marks the counts of the newest release.
 
-def cell_log_sums(latest: DataFrame, n_genes: int) -> DataFrame:
-    sums = latest.groupBy("experiment_id", "release_no", "cell_id").agg(
+    An experiment's cells are dealt into parts of about CELLS_PER_PART.  One shuffle by part serves
+    the grouping, the sums of each cell and the writing of few files for each experiment.
+    """
+    parts = cells.groupBy("experiment_id").agg(F.ceil(F.count("*") / F.lit(CELLS_PER_PART)).alias("parts"))
+    dealt = log.join(F.broadcast(parts), "experiment_id").withColumn("part", F.pmod(F.xxhash64("cell_id"), "parts"))
+    latest = latest_entries(dealt, "part").withColumn("value", F.col("umi"))
+    normalized = normalize.pareto_normalize(latest, n_genes, keep=("release_no", "umi", "loaded_at"),
+                                            key=["experiment_id", "part", "release_no", "cell_id"])
+    current = (F.col("release_no") == F.col("newest")) & (F.col("umi") > 0)
+    return normalized.join(F.broadcast(releases.select("experiment_id", "newest")), "experiment_id").withColumn(
+        "current", current).drop("newest")
+
+
+def cell_log_sums(entries: DataFrame, n_genes: int) -> DataFrame:
+    """Log-sum, number of entries and alpha of each cell and release, and the sum of its current counts."""
+    sums = entries.groupBy("experiment_id", "release_no", "cell_id").agg(
         F.sum(F.log1p("umi")).alias("log_sum"),
         F.sum(F.when(F.col("umi") > 0, 1).otherwise(0)).cast("bigint").alias("n_entries"),
+        F.sum(F.when(F.col("current"), F.col("umi"))).alias("current_total"),
     )
     return sums.select(
         "experiment_id", "release_no", "cell_id", "log_sum", "n_entries",
-        F.when(F.col("log_sum") != 0, F.lit(float(n_genes)) / F.col("log_sum")).alias("alpha"),
+        F.when(F.col("log_sum") != 0, F.lit(float(n_genes)) / F.col("log_sum")).alias("alpha"), "current_total",
     )
 
 
-def summary_from_counts(counts: DataFrame, releases: DataFrame, cells: DataFrame, genes: DataFrame,
-                        experiments: DataFrame) -> DataFrame:
+def summary_from_sums(sums: DataFrame, releases: DataFrame, cells: DataFrame, n_genes: int,
+                      experiments: DataFrame) -> DataFrame:
     """Per triplet experiment: release, shape, entries, density, total, empty cells."""
-    axis = triplet_cells(cells, experiments)
-    panel = genes.select("gene_id").distinct()
-    n_genes = panel.count()
-    entries = counts.select("experiment_id", "gene_id", "cell_id", F.col("umi").alias("value"))
-    stats = cell_statistics(entries, axis, n_genes)
+    filled = sums.where(F.col("current_total").isNotNull()).select("experiment_id", "cell_id", "n_entries", "current_total")
+    stats = triplet_cells(cells, experiments).select("experiment_id", "cell_id").join(filled, ["experiment_id", "cell_id"], "left")
     per_exp = stats.groupBy("experiment_id").agg(
-        F.count("*").alias("n_cells"), F.sum("n_detected").alias("n_entries"),
-        F.sum("library_size").alias("total_umi"),
-        F.sum(F.when(F.col("n_detected") == 0, 1).otherwise(0)).alias("n_empty_cells"),
+        F.count("*").alias("n_cells"), F.coalesce(F.sum("n_entries"), F.lit(0)).alias("n_entries"),
+        F.coalesce(F.sum("current_total"), F.lit(0.0)).alias("total_umi"),
+        F.sum(F.when(F.col("n_entries").isNull(), 1).otherwise(0)).alias("n_empty_cells"),
     )
     release = releases.where("has_entries").select("experiment_id", F.col("newest").alias("_r"))
     n = F.lit(n_genes).cast("bigint")
@@ -128,26 +140,22 @@ def summary_from_counts(counts: DataFrame, releases: DataFrame, cells: DataFrame
     )
 
 
-def normalized_from_counts(counts: DataFrame, n_genes: int) -> DataFrame:
-    """The current counts with their normalized values."""
-    entries = counts.withColumn("value", F.col("umi"))
-    return normalize.pareto_normalize(entries, n_genes, keep=("release_no", "umi", "loaded_at"))
-
-
 # --- the streaming job --------------------------------------------------------------------
 
 def refresh_derived(spark: SparkSession, out_dir: str, touched: DataFrame, cells: DataFrame, genes: DataFrame,
                     experiments: DataFrame) -> None:
     """Recompute the derived tables of the touched experiments only."""
-    log = read_log(spark, out_dir).join(F.broadcast(touched), "experiment_id", "left_semi")
+    touched_only = lambda rows: rows.join(F.broadcast(touched), "experiment_id", "left_semi")
+    log, touched_cells = touched_only(read_log(spark, out_dir)), touched_only(cells)
     n_genes = genes.select("gene_id").distinct().count()
-    latest = written(latest_entries(log), "latest-entries")
     releases = written(newest_releases(log), "releases")
-    counts = current_entries(latest, releases)
-    touched_cells = cells.join(touched, "experiment_id", "left_semi")
-    replace_partitions(normalized_from_counts(counts, n_genes), f"{out_dir}/current", touched, "gene_id")
-    replace_partitions(cell_log_sums(latest, n_genes), f"{out_dir}/cell_log_sums", touched, "cell_id")
-    replace_partitions(summary_from_counts(counts, releases, touched_cells, genes, experiments), f"{out_dir}/summary",
+    # The log only grows, so an experiment with entries never loses all of them.
+    replace_partitions(stored_entries(log, releases, touched_cells, n_genes), f"{out_dir}/entries",
+                       releases.where("not has_entries"), "gene_id", dealt=True)
+    entries = touched_only(read_partitions(spark, f"{out_dir}/entries", "gene_id"))
+    sums = written(cell_log_sums(entries, n_genes), "cell-log-sums")
+    replace_partitions(sums, f"{out_dir}/cell_log_sums", touched, "cell_id")
+    replace_partitions(summary_from_sums(sums, releases, touched_cells, n_genes, experiments), f"{out_dir}/summary",
                        touched, "n_cells")
 
 
@@ -166,7 +174,8 @@ def start_triplet_stream(spark: SparkSession, source_dir: str, out_dir: str, che
         path = f"{out_dir}/log/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         touched = written(spark.read.schema(LOG_SCHEMA).parquet(path).select("experiment_id").distinct(), "touched")
-        refresh_derived(spark, out_dir, touched, cells, genes, experiments)
+        if not touched.isEmpty():
+            refresh_derived(spark, out_dir, touched, cells, genes, experiments)
 
     writer = checked_rows(rows, cells_static, genes_static).writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint_dir
@@ -175,13 +184,14 @@ def start_triplet_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     return writer.start()
 
 
-MARKERS = {"current": "gene_id", "cell_log_sums": "cell_id", "summary": "n_cells"}
+MARKERS = {"entries": "gene_id", "cell_log_sums": "cell_id", "summary": "n_cells"}
 
 
 def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A derived table as maintained by the stream; ``normalized`` is stored beside the ``current`` counts."""
-    if name == "normalized":
-        return read_table(spark, out_dir, "current").select("experiment_id", "gene_id", "cell_id", "normalized")
+    """A derived table as maintained by the stream; ``current`` counts and their ``normalized`` values are stored with the entries."""
+    if name in ("current", "normalized"):
+        kept = read_table(spark, out_dir, "entries").where("current")
+        return kept.select(*(triplets.CURRENT_COLUMNS if name == "current" else ["experiment_id", "gene_id", "cell_id", "normalized"]))
     return read_partitions(spark, f"{out_dir}/{name}", MARKERS[name])
 
 

@@ -90,6 +90,19 @@ def test_latest_rows_are_grouped_after_one_shuffle(spark):
     assert [tuple(r) for r in triplet_stream.newest_releases(log).collect()] == [(1, 2, True)]
 
 
+def test_entries_are_stored_after_one_shuffle_of_the_rows(spark):
+    cells, _, _ = _tables(spark)
+    rows = [("entry", 1, 1, 10, 1, 3.0, _t(0), None), ("entry", 1, 2, 10, 1, 2.0, _t(5), None), ("entry", 1, 2, 10, 2, 0.0, _t(5), None)]
+    log = spark.createDataFrame(rows, triplet_stream.LOG_SCHEMA)
+    stored = triplet_stream.stored_entries(log, triplet_stream.newest_releases(log), cells, 5)
+    got = {(r["release_no"], r["gene_id"]): (r["umi"], r["current"]) for r in stored.collect()}
+    assert got == {(1, 1): (3.0, False), (2, 1): (2.0, True), (2, 2): (0.0, False)}
+    plan = stored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # The latest rows, the sums of each cell and the files share the parts of the cells.
+    assert plan.count("REPARTITION_BY_COL") == 1 and "hashpartitioning(cell_id" not in plan
+    assert plan.count("hashpartitioning(experiment_id#") == plan.count("Exchange hashpartitioning")
+
+
 def test_replaced_partitions_hold_few_files(spark):
     path = f"{scratch_path(spark, 'test-replaced')}/t"
     rows = spark.range(6000, numPartitions=12).selectExpr("id", "id % 3 AS experiment_id")
