@@ -123,6 +123,16 @@ def test_inferred_schema_types(spark):
     numeric, errors = dense.numeric_fields(df.withColumn("row_id", F.col("line_no")), dense.inferred_schema(df))
     assert sorted(tuple(r["features"]) for r in numeric.collect()) == [(1.0, 2.5, 1e10), (4.0, 3.5, 7.0)]
     assert errors.count() == 0
+    # The types are inferred before, not again for each result.
+    for result in (numeric, errors):
+        assert "Generate" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fields_take_the_narrowest_type_that_holds_all_values(spark):
+    lines = ['"1",-2147483649,99999999999999999999,1e3,"x", ,+7', '2147483647,5,1,.5,1,"",NA', '3', ' 4 ,,2,+1.,2,,1']
+    df = spark.createDataFrame([(1, line) for line in lines], "experiment_id long, line string").withColumn("delimiter", F.lit(","))
+    found = [(r["inferred_type"], r["n_values"]) for r in dense.inferred_schema(df).orderBy("field_index").collect()]
+    assert found == [("int", 4), ("bigint", 2), ("double", 3), ("double", 3), ("string", 3), ("string", 0), ("string", 3)]
 
 
 def test_generated_counts_are_reproducible_and_have_the_asked_density(spark):
