@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import math
 import random
 import tempfile
 
@@ -243,3 +244,19 @@ def test_wide_normalized_arrays_agree_with_sparse_normalization(spark, data_dir)
             assert (x == 0) == (y == 0) or want == 0.0
             seen += want != 0.0
     assert seen == len(sparse)
+
+
+def test_matrix_csv_lines_fill_the_gaps_between_stored_values_with_zeros(spark):
+    from countmatrix.operators.matrix import CountMatrices
+    from countmatrix.plans.export import matrix_csv_lines
+
+    cells = spark.createDataFrame([(7, c, 10 - c) for c in range(1, 5)], "experiment_id long, cell_id long, col_index int")
+    genes = spark.createDataFrame([(g, f"g{g}") for g in range(1, 5)], "gene_id long, symbol string")
+    entries = spark.createDataFrame([(7, 1, 4, 1.0), (7, 2, 2, 1.0), (7, 2, 3, 1.0), (7, 4, 1, 1.0)],
+                                    "experiment_id long, gene_id long, cell_id long, value double")
+    lines = matrix_csv_lines(CountMatrices(entries, cells, genes, 4))
+    # Each cell has one count of 1, which becomes 4 / ln(2).
+    v = str(round(4 / math.log(2), 14))
+    assert {r["line_no"]: r["line"] for r in lines.collect()} == {0: f"{v},0,0,0", 1: f"0,{v},{v},0", 2: "0,0,0,0", 3: f"0,0,0,{v}"}
+    # Only stored values are turned into text: no line is held as an array of all its values.
+    assert "array_repeat" not in lines._jdf.queryExecution().optimizedPlan().toString()
