@@ -260,3 +260,11 @@ def test_matrix_csv_lines_fill_the_gaps_between_stored_values_with_zeros(spark):
     assert {r["line_no"]: r["line"] for r in lines.collect()} == {0: f"{v},0,0,0", 1: f"0,{v},{v},0", 2: "0,0,0,0", 3: f"0,0,0,{v}"}
     # Only stored values are turned into text: no line is held as an array of all its values.
     assert "array_repeat" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_rows_are_stored_without_their_split_fields(spark, small_dir):
+    from countmatrix.plans.wide import numeric_rows
+
+    rows = numeric_rows(spark, small_dir)
+    assert "counts#" not in rows._jdf.queryExecution().analyzed().toString()
+    assert rows.count() > 0
